@@ -24,11 +24,31 @@ def vector_elements(c: str | Column) -> Column:
     return vector_to_array(_col(c))
 
 
+def squared_distance_sql(a: str, b: str, dim: int) -> str:
+    """SQL text of the sum of squared differences of array columns ``a`` and ``b``.
+
+    Parsed once by Spark, which is much cheaper to build than the same tree of
+    Column calls; terms are added from the first coordinate to the last.
+    """
+    if dim > UNROLL_MAX_DIM:
+        return (f"aggregate(slice(zip_with({a}, {b}, (x, y) -> (x - y) * (x - y)), 1, {dim}), "
+                f"0D, (acc, x) -> acc + x)")
+    terms = [f"(({a}[{i}] - {b}[{i}]) * ({a}[{i}] - {b}[{i}]))" for i in range(dim)]
+    return " + ".join(terms) if terms else "0D"
+
+
+def euclidean_distance_sql(a: str, b: str, dim: int) -> str:
+    """SQL text of the Euclidean distance of array columns ``a`` and ``b``."""
+    return f"sqrt({squared_distance_sql(a, b, dim)})"
+
+
 def squared_distance(a: str | Column, b: str | Column, dim: int | None = None) -> Column:
     """Sum of squared coordinate differences over the first ``dim`` coordinates.
 
     The terms are added from the first coordinate to the last, in double.
     """
+    if isinstance(a, str) and isinstance(b, str) and dim is not None:
+        return F.expr(squared_distance_sql(a, b, dim))
     a, b = _col(a), _col(b)
     if dim is not None and dim <= UNROLL_MAX_DIM:
         total = None
@@ -47,10 +67,10 @@ def euclidean_distance(a: str | Column, b: str | Column, dim: int | None = None)
     return F.sqrt(squared_distance(a, b, dim))
 
 
-def pivot_distance(c: str | Column, pivot: Sequence[float]) -> Column:
+def pivot_distance(c: str, pivot: Sequence[float]) -> Column:
     """Distance from each vector to one constant vector, inlined as literals."""
-    lit = F.array(*[F.lit(float(x)) for x in pivot])
-    return euclidean_distance(c, lit, len(pivot))
+    terms = [f"(({c}[{i}] - ({float(x)!r}D)) * ({c}[{i}] - ({float(x)!r}D)))" for i, x in enumerate(pivot)]
+    return F.expr("sqrt(" + (" + ".join(terms) if terms else "0D") + ")")
 
 
 def pair_combinations(c: str | Column) -> Column:

@@ -35,12 +35,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from granula.operators.graph import connected_components
+from granula.operators.graph import ForestBuilder, connected_components
 from granula.operators.neighbors import (
     DEFAULT_TILE_ROWS,
     epsilon_join,
+    grid_plan,
     neighbor_counts,
-    widest_dims,
 )
 from granula.operators.state import RunState
 
@@ -79,34 +79,18 @@ def _edge_reducer(mode: str):
     non-core point ``a`` lies within eps of core point ``b``.
     """
 
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def find(x: int) -> int:
-            root = x
-            while parent[root] != root:
-                root = parent[root]
-            while parent[x] != root:
-                parent[x], x = root, parent[x]
-            return root
+    schema = pa.schema([("kind", pa.int8(), False), ("a", pa.int64(), False),
+                        ("b", pa.int64(), False)])
 
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest = ForestBuilder()
         for batch in batches:
-            src = batch.column(0).to_numpy(zero_copy_only=False)
-            dst = batch.column(1).to_numpy(zero_copy_only=False)
+            src = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            dst = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             sc = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             dc = batch.column(3).to_numpy(zero_copy_only=False).astype(bool)
             both = sc & dc
-            for a, b in zip(src[both].tolist(), dst[both].tolist()):
-                if a not in parent:
-                    parent[a] = a
-                if b not in parent:
-                    parent[b] = b
-                ra, rb = find(a), find(b)
-                if ra != rb:
-                    if ra < rb:
-                        parent[rb] = ra
-                    else:
-                        parent[ra] = rb
+            forest.add(src[both], dst[both])
             fwd = sc & ~dc
             pts = [dst[fwd]]
             cores = [src[fwd]]
@@ -114,28 +98,34 @@ def _edge_reducer(mode: str):
                 back = dc & ~sc
                 pts.append(src[back])
                 cores.append(dst[back])
-            p = np.concatenate(pts).astype(np.int64)
-            c = np.concatenate(cores).astype(np.int64)
+            p = np.concatenate(pts)
+            c = np.concatenate(cores)
             if len(p):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(p), KIND_BORDER, dtype=np.int8)), pa.array(p), pa.array(c)],
-                    schema=pa.schema([("kind", pa.int8(), False), ("a", pa.int64(), False),
-                                      ("b", pa.int64(), False)]))
-        xs, roots = [], []
-        for x in parent:
-            r = find(x)
-            if r != x:
-                xs.append(x)
-                roots.append(r)
+                    schema=schema)
+        xs, roots = forest.result()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(xs), KIND_EDGE, dtype=np.int8)), pa.array(xs, pa.int64()),
-             pa.array(roots, pa.int64())],
-            schema=pa.schema([("kind", pa.int8(), False), ("a", pa.int64(), False),
-                              ("b", pa.int64(), False)]))
+            [pa.array(np.full(len(xs), KIND_EDGE, dtype=np.int8)), pa.array(xs), pa.array(roots)],
+            schema=schema)
 
     return reduce
 
 
+def neighbor_flags(points: DataFrame, eps: float, *, dim: int, id_col: str = "id",
+                   vec_col: str = "features", bucket_dims: list[int] | None = None,
+                   tile_rows: int | None = DEFAULT_TILE_ROWS, n_rows: int | None = None) -> DataFrame:
+    """Per point, zeros included: ``id``, ``n_neighbors`` (others within eps) and
+    ``n_forward`` (those with a larger id)."""
+    pts = points.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("features"))
+    pairs = epsilon_join(pts, eps, dim=dim, bucket_dims=bucket_dims, tile_rows=tile_rows,
+                         n_rows=n_rows)
+    counts = neighbor_counts(pairs)
+    return (pts.select("id").join(counts, "id", "left")
+            .select("id", F.coalesce("n_neighbors", F.lit(0)).cast("long").alias("n_neighbors"),
+                    F.coalesce("n_forward", F.lit(0)).cast("long").alias("n_forward")))
+
+
 @dataclass
 class DbscanResult:
     """The stages of one clustering, all lazily defined over materialised tables.
@@ -166,29 +156,33 @@ class DbscanResult:
 def dbscan(points: DataFrame, eps: float, min_pts: int, *, dim: int, id_col: str = "id",
            vec_col: str = "features", mode: str = "symmetric", state_dir: str | None = None,
            bucket_dims: list[int] | None = None,
-           tile_rows: int | None = DEFAULT_TILE_ROWS) -> DbscanResult:
+           tile_rows: int | None = DEFAULT_TILE_ROWS,
+           counts: DataFrame | None = None, n_rows: int | None = None) -> DbscanResult:
     """Cluster ``points`` (unique non-null ids, valid ``dim``-wide vectors).
 
     Validate and de-duplicate first with
     :func:`granula.operators.neighbors.valid_points`. With ``state_dir`` each
     finished stage and component round is written there and a restarted call
-    with the same folder and input resumes after it.
+    with the same folder and input resumes after it. ``counts`` may pass in
+    the neighbour counts of :func:`neighbor_flags` when several clusterings
+    share one radius.
     """
     check_params(eps, min_pts, mode)
     spark = points.sparkSession
     state = RunState.at(spark, state_dir)
-    pts = points.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("features"))
-    if bucket_dims is None:
-        bucket_dims = widest_dims(pts, "features", dim, 3)
+    pts = state.load("points")
+    if pts is None:
+        pts = state.save("points", points.select(F.col(id_col).cast("long").alias("id"),
+                                                 F.col(vec_col).alias("features")))
+    if bucket_dims is None or n_rows is None:
+        bucket_dims, n_rows = grid_plan(pts, "features", dim, 3)
 
     flags = state.load("flags")
     if flags is None:
-        pairs = epsilon_join(pts, eps, dim=dim, bucket_dims=bucket_dims, tile_rows=tile_rows)
-        counts = neighbor_counts(pairs)
-        flags = (pts.select("id").join(counts, "id", "left")
-                 .select("id", F.coalesce("n_neighbors", F.lit(0)).cast("long").alias("n_neighbors"),
-                         F.coalesce("n_forward", F.lit(0)).cast("long").alias("n_forward")))
-        flags = flags.withColumn("is_core", core_flag(F.col("n_neighbors"), F.col("n_forward"),
+        if counts is None:
+            counts = neighbor_flags(pts, eps, dim=dim, bucket_dims=bucket_dims, tile_rows=tile_rows,
+                                    n_rows=n_rows)
+        flags = counts.select("id", "n_neighbors", "n_forward").withColumn("is_core", core_flag(F.col("n_neighbors"), F.col("n_forward"),
                                                       min_pts, mode))
         flags = state.save("flags", flags)
 
@@ -196,7 +190,8 @@ def dbscan(points: DataFrame, eps: float, min_pts: int, *, dim: int, id_col: str
     if reduced is None:
         flagged = pts.join(flags.select("id", "is_core"), "id")
         pairs = epsilon_join(flagged, eps, dim=dim, id_col="id", vec_col="features",
-                             carry=["is_core"], bucket_dims=bucket_dims, tile_rows=tile_rows)
+                             carry=["is_core"], bucket_dims=bucket_dims, tile_rows=tile_rows,
+                             n_rows=n_rows)
         useful = pairs.where(F.col("src_is_core") | F.col("dst_is_core")).select(
             "src", "dst", "src_is_core", "dst_is_core")
         reduced = state.save("reduced", useful.mapInArrow(_edge_reducer(mode), _REDUCED_SCHEMA))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,43 +33,86 @@ EDGE_SCHEMA = T.StructType([T.StructField("u", T.LongType(), False),
 DEFAULT_MAX_ROUNDS = 100
 
 
-def local_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over one partition's edges ``(u, v)``.
+def forest_of(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spanning forest of the edges ``(u, v)``: ``(x, root)`` for every vertex
+    that is not the smallest of its component, root being that smallest id.
 
-    Emits ``(x, root)`` for every vertex that is not the smallest of its local
-    component, which keeps connectivity while bounding the edges by the
-    partition's vertex count.
+    Vectorised hook-and-compress: each round lowers both ends of every edge,
+    and the roots they point to, to the smaller label, then follows label
+    pointers until they are stable. Labels only fall and always name a member
+    of the component, so at the fixpoint every component carries its minimum.
+    """
+    if len(u) == 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    verts, inv = np.unique(np.concatenate([u, v]), return_inverse=True)
+    a, b = inv[: len(u)], inv[len(u):]
+    lab = np.arange(len(verts))
+    while True:
+        la, lb = lab[a], lab[b]
+        m = np.minimum(la, lb)
+        new = lab.copy()
+        np.minimum.at(new, a, m)
+        np.minimum.at(new, b, m)
+        np.minimum.at(new, la, m)
+        np.minimum.at(new, lb, m)
+        while True:
+            jumped = new[new]
+            if np.array_equal(jumped, new):
+                break
+            new = jumped
+        if np.array_equal(new, lab):
+            break
+        lab = new
+    keep = lab != np.arange(len(verts))
+    return verts[keep], verts[lab[keep]]
+
+
+class ForestBuilder:
+    """Accumulates edges batch by batch, keeping only a spanning forest.
+
+    Memory stays bounded by the vertices seen plus one batch, however many
+    edges a partition holds.
     """
-    parent: dict[int, int] = {}
 
-    def find(x: int) -> int:
-        root = x
-        while parent[root] != root:
-            root = parent[root]
-        while parent[x] != root:
-            parent[x], x = root, parent[x]
-        return root
+    def __init__(self, flush_at: int = 1_000_000):
+        self.u = np.zeros(0, np.int64)
+        self.v = np.zeros(0, np.int64)
+        self.pending_u: list[np.ndarray] = []
+        self.pending_v: list[np.ndarray] = []
+        self.pending = 0
+        self.flush_at = flush_at
+
+    def add(self, u: np.ndarray, v: np.ndarray) -> None:
+        if len(u) == 0:
+            return
+        self.pending_u.append(np.asarray(u, np.int64))
+        self.pending_v.append(np.asarray(v, np.int64))
+        self.pending += len(u)
+        if self.pending >= self.flush_at:
+            self._flush()
+
+    def _flush(self) -> None:
+        if not self.pending:
+            return
+        self.u, self.v = forest_of(np.concatenate([self.u, *self.pending_u]),
+                                   np.concatenate([self.v, *self.pending_v]))
+        self.pending_u, self.pending_v, self.pending = [], [], 0
+
+    def result(self) -> tuple[np.ndarray, np.ndarray]:
+        self._flush()
+        return self.u, self.v
+
 
+def local_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One partition's edges ``(u, v)`` shrunk to a spanning forest ``(x, root)``.
+
+    Keeps connectivity while bounding the edges by the partition's vertex count.
+    """
+    fb = ForestBuilder()
     for batch in batches:
-        us = batch.column(0).to_pylist()
-        vs = batch.column(1).to_pylist()
-        for a, b in zip(us, vs):
-            if a not in parent:
-                parent[a] = a
-            if b not in parent:
-                parent[b] = b
-            ra, rb = find(a), find(b)
-            if ra != rb:
-                if ra < rb:
-                    parent[rb] = ra
-                else:
-                    parent[ra] = rb
-    xs, roots = [], []
-    for x in parent:
-        r = find(x)
-        if r != x:
-            xs.append(x)
-            roots.append(r)
+        fb.add(batch.column(0).to_numpy(zero_copy_only=False),
+               batch.column(1).to_numpy(zero_copy_only=False))
+    xs, roots = fb.result()
     yield pa.RecordBatch.from_arrays([pa.array(xs, pa.int64()), pa.array(roots, pa.int64())],
                                      names=["u", "v"])
 

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from granula.functions.vectors import euclidean_distance
+from granula.functions.vectors import euclidean_distance_sql
 
 #: Cells with more points than this are split into blocks of about this size.
-DEFAULT_TILE_ROWS = 20_000
+DEFAULT_TILE_ROWS = 5_000
 #: Hot cells are broadcast to both join sides only up to this many.
 MAX_BROADCAST_HOT_CELLS = 100_000
 #: Cells are widened by this relative amount so floating-point rounding can
@@ -35,17 +35,19 @@ CELL_CLAMP = 1e15
 STATUS_OK = "ok"
 
 
+def point_status_sql(vec_col: str, dim: int) -> str:
+    """SQL text of the validation status of a vector: the first problem that applies, else 'ok'."""
+    v = vec_col
+    return (f"CASE WHEN {v} IS NULL THEN 'null_vector' "
+            f"WHEN size({v}) != {int(dim)} THEN 'wrong_width' "
+            f"WHEN exists({v}, x -> x IS NULL) THEN 'null_element' "
+            f"WHEN exists({v}, x -> isnan(x) OR abs(x) = double('Infinity')) THEN 'non_finite' "
+            f"ELSE '{STATUS_OK}' END")
+
+
 def point_status(vec_col: str, dim: int) -> Column:
     """Validation status of a vector: the first problem that applies, else 'ok'."""
-    v = F.col(vec_col)
-    inf = F.lit(float("inf"))
-    return (
-        F.when(v.isNull(), F.lit("null_vector"))
-        .when(F.size(v) != dim, F.lit("wrong_width"))
-        .when(F.exists(v, lambda x: x.isNull()), F.lit("null_element"))
-        .when(F.exists(v, lambda x: F.isnan(x) | (F.abs(x) == inf)), F.lit("non_finite"))
-        .otherwise(F.lit(STATUS_OK))
-    )
+    return F.expr(point_status_sql(vec_col, dim))
 
 
 def validate_points(df: DataFrame, *, id_col: str, vec_col: str, dim: int) -> DataFrame:
@@ -87,34 +89,37 @@ def half_offsets(k: int) -> list[tuple[int, ...]]:
     return [zero] + [o for o in itertools.product((-1, 0, 1), repeat=k) if o > zero]
 
 
-def widest_dims(points: DataFrame, vec_col: str, dim: int, k: int) -> list[int]:
-    """The ``k`` coordinates with the largest spread, used as grid keys.
+def grid_plan(points: DataFrame, vec_col: str, dim: int, k: int = 3) -> tuple[list[int], int]:
+    """The ``k`` coordinates with the largest spread, used as grid keys, and the row count.
 
     One aggregate pass; with no data the first ``k`` coordinates are used.
     """
     k = min(k, dim)
     v = F.col(vec_col)
-    row = points.agg(*[F.stddev_samp(v[i]).alias(f"s{i}") for i in range(dim)]).collect()[0]
+    row = points.agg(F.count(F.lit(1)).alias("n"),
+                     *[F.stddev_samp(v[i]).alias(f"s{i}") for i in range(dim)]).collect()[0]
     spreads = [(row[f"s{i}"] if row[f"s{i}"] is not None and not math.isnan(row[f"s{i}"]) else -1.0, i)
                for i in range(dim)]
     spreads.sort(key=lambda t: (-t[0], t[1]))
-    return sorted(i for _, i in spreads[:k])
+    return sorted(i for _, i in spreads[:k]), int(row["n"])
+
+
+def widest_dims(points: DataFrame, vec_col: str, dim: int, k: int) -> list[int]:
+    """The ``k`` coordinates with the largest spread (see :func:`grid_plan`)."""
+    return grid_plan(points, vec_col, dim, k)[0]
 
 
 def _cell_exprs(vec_col: str, dims: Sequence[int], eps: float) -> list[Column]:
     width = float(eps) * (1.0 + CELL_SLACK)
-    out = []
-    for j, d in enumerate(dims):
-        scaled = F.col(vec_col)[d] / F.lit(width)
-        clamped = F.least(F.greatest(scaled, F.lit(-CELL_CLAMP)), F.lit(CELL_CLAMP))
-        out.append(F.floor(clamped).cast("long").alias(f"_c{j}"))
-    return out
+    return [F.expr(f"CAST(floor(least(greatest({vec_col}[{d}] / {width!r}D, {-CELL_CLAMP!r}D), "
+                   f"{CELL_CLAMP!r}D)) AS BIGINT) AS _c{j}") for j, d in enumerate(dims)]
 
 
 def epsilon_join(points: DataFrame, eps: float, *, dim: int, id_col: str = "id",
                  vec_col: str = "features", carry: Sequence[str] = (),
                  bucket_dims: Sequence[int] | None = None, n_bucket_dims: int = 3,
-                 tile_rows: int | None = DEFAULT_TILE_ROWS) -> DataFrame:
+                 tile_rows: int | None = DEFAULT_TILE_ROWS,
+                 n_rows: int | None = None) -> DataFrame:
     """Every unordered pair of distinct points strictly closer than ``eps``.
 
     Returns ``src`` (the smaller id), ``dst`` and ``distance``, plus
@@ -122,12 +127,14 @@ def epsilon_join(points: DataFrame, eps: float, *, dim: int, id_col: str = "id",
     The distance is the square root of the summed squared differences, in
     double, and a pair at exactly ``eps`` is out. The result equals the
     filtered all-pairs product, with no Cartesian product in the plan.
+    ``n_rows``, when known, lets small inputs skip the search for hot cells:
+    no cell can exceed ``tile_rows`` points when the whole input does not.
     """
     if not (eps > 0 and math.isfinite(eps)):
         raise ValueError(f"eps must be a positive finite number, got {eps!r}")
     spark = points.sparkSession
     if bucket_dims is None:
-        bucket_dims = widest_dims(points, vec_col, dim, n_bucket_dims)
+        bucket_dims, n_rows = grid_plan(points, vec_col, dim, n_bucket_dims)
     k = len(bucket_dims)
     cells = [f"_c{j}" for j in range(k)]
     carried = [F.col(c).alias(f"_k_{c}") for c in carry]
@@ -135,16 +142,15 @@ def epsilon_join(points: DataFrame, eps: float, *, dim: int, id_col: str = "id",
                          *_cell_exprs(vec_col, bucket_dims, eps))
 
     offsets = half_offsets(k)
-    shifted = F.explode(F.array(*[
-        F.struct(*[(F.col(c) - F.lit(o[j])).alias(c) for j, c in enumerate(cells)],
-                 F.lit(all(x == 0 for x in o)).alias("_same"))
-        for o in offsets
-    ])).alias("_t")
-    right = base.select("_id", "_v", *[f"_k_{c}" for c in carry], shifted).select(
-        "_id", "_v", *[f"_k_{c}" for c in carry], "_t.*")
+    structs = ", ".join(
+        "named_struct(" + ", ".join([f"'{c}', {c} - {o[j]}" for j, c in enumerate(cells)]
+                                    + [f"'_same', {str(all(x == 0 for x in o)).lower()}"]) + ")"
+        for o in offsets)
+    right = base.select("_id", "_v", *[f"_k_{c}" for c in carry],
+                        F.expr(f"inline(array({structs}))"))
 
     hot = None
-    if tile_rows:
+    if tile_rows and (n_rows is None or n_rows > tile_rows):
         hot = _hot_cells(base, cells, tile_rows, spark)
     left = base
     keys = list(cells)
@@ -163,28 +169,28 @@ def epsilon_join(points: DataFrame, eps: float, *, dim: int, id_col: str = "id",
                  .drop("_nb"))
         keys += ["_bl", "_br"]
 
+    # Explicit hash partitioning on the join keys: the input is small next to
+    # the pair work it generates, and adaptive coalescing would otherwise pack
+    # the whole search into a few tasks.
+    parts = join_partitions(spark)
+    left = left.repartition(parts, *keys)
+    right = right.repartition(parts, *keys)
     l, r = left.alias("l"), right.alias("r")
-    cond = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in keys]
-    cond.append(~F.col("r._same") | (F.col("l._id") < F.col("r._id")))
-    dist = euclidean_distance(F.col("l._v"), F.col("r._v"), dim)
-    lo_first = F.col("l._id") < F.col("r._id")
-    out = [
-        F.least("l._id", "r._id").alias("src"),
-        F.greatest("l._id", "r._id").alias("dst"),
-        dist.alias("distance"),
-    ]
+    dist = euclidean_distance_sql("l._v", "r._v", dim)
+    cond = " AND ".join([f"l.{c} = r.{c}" for c in keys]
+                        + ["(NOT r._same OR l._id < r._id)", f"{dist} < {float(eps)!r}D"])
+    out = ["least(l._id, r._id) AS src", "greatest(l._id, r._id) AS dst", f"{dist} AS distance"]
     for c in carry:
-        out.append(F.when(lo_first, F.col(f"l._k_{c}")).otherwise(F.col(f"r._k_{c}")).alias(f"src_{c}"))
-        out.append(F.when(lo_first, F.col(f"r._k_{c}")).otherwise(F.col(f"l._k_{c}")).alias(f"dst_{c}"))
-    joined = l.join(r, on=_and_all(cond), how="inner")
-    return joined.where(dist < F.lit(float(eps))).select(*out)
+        out.append(f"IF(l._id < r._id, l._k_{c}, r._k_{c}) AS src_{c}")
+        out.append(f"IF(l._id < r._id, r._k_{c}, l._k_{c}) AS dst_{c}")
+    return l.join(r, on=F.expr(cond), how="inner").selectExpr(*out)
 
 
-def _and_all(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+def join_partitions(spark) -> int:
+    """Partitions for pair-generating joins: the shuffle setting, and at least
+    four per core so heavy cells spread over every core."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
 
 
 def _hot_cells(base: DataFrame, cells: list[str], tile_rows: int, spark) -> DataFrame | None:
@@ -241,7 +247,8 @@ def pivot_rings(points: DataFrame, eps: float, *, id_col: str, vec_col: str,
     if pivot is None:
         return points.select(F.col(id_col), F.lit(None).cast("double").alias("pivot_distance"),
                              F.lit(None).cast("long").alias("ring")).limit(0)
-    lit = F.array(*[F.lit(float(x)) for x in pivot])
-    d = euclidean_distance(F.col(vec_col), lit, dim)
+    from granula.functions.vectors import pivot_distance
+
+    d = pivot_distance(vec_col, pivot[:dim])
     return points.select(F.col(id_col), d.alias("pivot_distance"),
                          F.floor(d / F.lit(float(eps))).cast("long").alias("ring"))

@@ -3,13 +3,16 @@
 A job saves each finished stage or round through a :class:`RunState`. With a
 state folder the stage is written there as Parquet and recorded in a small
 progress table, so a restarted job reads it back instead of recomputing it.
-Without one, stages are reliably checkpointed to the session's checkpoint
-folder: that still cuts the lineage, so a lost executor costs one stage, not
-the whole job.
+Without one, stages are written as Parquet under a fresh folder inside the
+session's checkpoint folder: that still cuts the lineage, so a lost executor
+costs one stage, not the whole job. (Writing the table directly takes one
+pass; ``DataFrame.checkpoint`` computes its input twice unless it is cached.)
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +33,10 @@ class RunState:
     def __init__(self, spark: SparkSession, state_dir: str | None):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/") if state_dir else None
+        self.scratch = None
         if self.state_dir is None:
-            checkpoint_dir(spark)
+            root = checkpoint_dir(spark).rstrip("/")
+            self.scratch = f"{root}/granula-stages/{uuid.uuid4().hex}"
 
     @classmethod
     def checkpointing(cls, spark: SparkSession) -> RunState:
@@ -44,9 +49,17 @@ class RunState:
     def scoped(self, prefix: str) -> RunState:
         """The same state with stage names under ``prefix``."""
         if self.state_dir is None:
-            return self
+            child = RunState.__new__(RunState)
+            child.spark, child.state_dir = self.spark, None
+            child.scratch = f"{self.scratch}/{prefix}"
+            return child
         return RunState(self.spark, f"{self.state_dir}/{prefix}")
 
+    def _scratch_write(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.scratch}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     # progress table -----------------------------------------------------
     def _progress(self) -> list[tuple[str, int, bool]]:
         if self.state_dir is None:
@@ -72,7 +85,7 @@ class RunState:
     def save(self, stage: str, df: DataFrame) -> DataFrame:
         """Materialise ``df`` as ``stage`` and return a DataFrame reading it back."""
         if self.state_dir is None:
-            return df.checkpoint(eager=True)
+            return self._scratch_write(stage, df)
         if self.has(stage):
             return self.spark.read.parquet(self._path(stage))
         df.write.mode("overwrite").parquet(self._path(stage))
@@ -94,7 +107,7 @@ class RunState:
 
     def save_round(self, stage: str, rnd: int, df: DataFrame) -> DataFrame:
         if self.state_dir is None:
-            return df.checkpoint(eager=True)
+            return self._scratch_write(f"{stage}/round={rnd:05d}", df)
         path = self._path(stage, rnd)
         df.write.mode("overwrite").parquet(path)
         self._record(stage, rnd, False)
@@ -112,3 +125,11 @@ def first_or_none(df: DataFrame, col: str):
     """Value of ``col`` in the first row, or None for an empty frame."""
     rows = df.select(F.col(col)).limit(1).collect()
     return rows[0][0] if rows else None
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once under the checkpoint folder and return a frame reading it back.
+
+    Cuts the lineage of a result that several later steps read.
+    """
+    return RunState.checkpointing(df.sparkSession).save(name, df)

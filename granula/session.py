@@ -65,3 +65,20 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/granula-output"
     return root.rstrip("/") + "/" + name
+
+
+#: Spark conf key naming a folder where multi-stage jobs keep restartable progress.
+STATE_DIR_CONF = "spark.granula.state.dir"
+
+
+def state_dir(spark: SparkSession, name: str) -> str | None:
+    """Progress folder for job ``name`` when ``spark.granula.state.dir`` is set, else None.
+
+    With a progress folder a stopped job resumes from its last finished stage;
+    without one its stages are checkpointed and a restart recomputes them.
+    The caller keys ``name`` by input and parameters.
+    """
+    root = spark.conf.get(STATE_DIR_CONF, None)
+    if not root:
+        return None
+    return root.rstrip("/") + "/" + name
