@@ -93,25 +93,29 @@ def head(df: DataFrame, n: int, order_by: Sequence[str], position: str = "positi
     return top.select(F.row_number().over(w).cast("int").alias(position), *df.columns)
 
 
-def running_before(df: DataFrame, keys: Sequence[str], order: str, weight: str,
+def running_before(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], weight: str,
                    out: str = "before") -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over rows with the same ``keys`` and a
-    smaller ``order`` value. Rows with equal ``order`` must be pre-aggregated.
+    """Add ``out``: the sum of ``weight`` over rows with the same ``keys`` that
+    come earlier in ``order`` (one or more columns, ascending). Rows must be
+    unique in ``keys + order``: pre-aggregate ties.
 
     A distributed prefix sum: rows are range-partitioned on ``keys + order``,
     each partition sums its own rows, and per-partition totals (one small row
     per partition and key) supply the offsets. No window spans more than one
     range partition, so no single task holds a whole group.
     """
+    order = [order] if isinstance(order, str) else list(order)
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(parts, *[F.col(k) for k in keys], F.col(order)).withColumn(
+    ranged = df.repartitionByRange(parts, *[F.col(c) for c in [*keys, *order]]).withColumn(
         "_p", F.spark_partition_id())
-    local_w = (Window.partitionBy("_p", *keys).orderBy(order)
+    local_w = (Window.partitionBy("_p", *keys).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1))
     with_local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(local_w), F.lit(0)))
     totals = ranged.groupBy("_p", *keys).agg(F.sum(weight).alias("_tot"))
-    off_w = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range partition and key: a small table.
+    off_w = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1) if keys \
+        else Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(off_w), F.lit(0))).drop("_tot")
     return (with_local.join(offsets, ["_p", *keys], "left")
             .withColumn(out, F.col("_local") + F.coalesce(F.col("_off"), F.lit(0)))
