@@ -179,7 +179,12 @@ def epsilon_join(points: DataFrame, eps: float, *, dim: int, id_col: str = "id",
     dist = euclidean_distance_sql("l._v", "r._v", dim)
     cond = " AND ".join([f"l.{c} = r.{c}" for c in keys]
                         + ["(NOT r._same OR l._id < r._id)", f"{dist} < {float(eps)!r}D"])
-    out = ["least(l._id, r._id) AS src", "greatest(l._id, r._id) AS dst", f"{dist} AS distance"]
+    # The output distance adds the same terms in the same order, starting from
+    # 0.0, so it equals the filter's value bit for bit; its compact form keeps
+    # the generated code of the join stage small enough for the JIT compiler.
+    compact = (f"sqrt(aggregate(slice(zip_with(l._v, r._v, (x, y) -> (x - y) * (x - y)), 1, {dim}), "
+               f"0D, (acc, x) -> acc + x))")
+    out = ["least(l._id, r._id) AS src", "greatest(l._id, r._id) AS dst", f"{compact} AS distance"]
     for c in carry:
         out.append(f"IF(l._id < r._id, l._k_{c}, r._k_{c}) AS src_{c}")
         out.append(f"IF(l._id < r._id, r._k_{c}, l._k_{c}) AS dst_{c}")

@@ -338,3 +338,45 @@ def point_silhouette_values(spark: SparkSession, data_dir: str) -> DataFrame:
     vals = ev.silhouette_values(lab, id_col=ID, label_col="cluster", vec_col=VEC)
     return vals.select(F.col("id").alias(ID), F.col("label").alias("cluster"), "a", "b", "nearest",
                        "silhouette")
+
+
+# --- reference SQL (DuckDB dialect) over the feature_points table ----------------------
+
+_VALID_SQL = " AND ".join(["value IS NOT NULL", "len(value) = 14"]
+                          + [f"isfinite(value[{i}])" for i in range(1, 15)])
+_DIST_SQL = "sqrt(" + " + ".join(f"(a.value[{i}] - b.value[{i}]) * (a.value[{i}] - b.value[{i}])"
+                                 for i in range(1, 15)) + ")"
+
+#: Every unordered pair of valid distinct points strictly closer than 2.
+PAIRS_WITHIN_EPS_SQL = f"""
+WITH p AS (SELECT DISTINCT point_id, value FROM feature_points WHERE {_VALID_SQL})
+SELECT a.point_id AS src, b.point_id AS dst, {_DIST_SQL} AS distance
+FROM p AS a JOIN p AS b ON a.point_id < b.point_id
+WHERE {_DIST_SQL} < 2.0
+"""
+
+#: Neighbour counts and core flags under both neighbourhoods (eps 2, min_pts 20).
+CORE_FLAGS_SQL = f"""
+WITH p AS (SELECT DISTINCT point_id, value FROM feature_points WHERE {_VALID_SQL}),
+e AS (SELECT a.point_id AS src, b.point_id AS dst FROM p AS a JOIN p AS b ON a.point_id < b.point_id
+      WHERE {_DIST_SQL} < 2.0),
+ends AS (SELECT src AS id, 1 AS fwd FROM e UNION ALL SELECT dst, 0 FROM e),
+c AS (SELECT id, count(*) AS n, sum(fwd) AS f FROM ends GROUP BY id)
+SELECT p.point_id, coalesce(c.n, 0) AS n_neighbors, coalesce(c.n, 0) + 1 >= 20 AS is_core,
+       CAST(coalesce(c.f, 0) AS BIGINT) AS n_forward,
+       coalesce(c.f, 0) >= 1 AND coalesce(c.f, 0) + 1 >= 20 AS is_core_forward
+FROM p LEFT JOIN c ON c.id = p.point_id
+"""
+
+#: Validation status, width and copies of every point id.
+POINT_VALIDATION_SQL = """
+WITH g AS (SELECT point_id, any_value(value) AS value, count(*) AS copies FROM feature_points GROUP BY point_id)
+SELECT point_id, CAST(len(value) AS INTEGER) AS width,
+       CASE WHEN value IS NULL THEN 'null_vector'
+            WHEN len(value) <> 14 THEN 'wrong_width'
+            WHEN list_count(value) < len(value) THEN 'null_element'
+            WHEN NOT isfinite(list_sum(value)) OR list_sum(value) IS NULL THEN 'non_finite'
+            ELSE 'ok' END AS status,
+       copies
+FROM g
+"""

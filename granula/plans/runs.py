@@ -129,3 +129,50 @@ def timing_run(spark: SparkSession, points: DataFrame, *, cores: int, fraction:
         RUN_SCHEMA)
     log.append(len(log.committed()) + int(time.time() * 1000), line)
     return spark.createDataFrame([(int(cores), float(fraction), float(runtime))], LOG_FILE_SCHEMA)
+
+
+# --- reference SQL (DuckDB dialect) over the run_timings table -------------------------
+
+#: Runs, failures and runtime statistics per job, series and setting.
+MEAN_RUNTIME_SQL = """
+WITH runs AS (SELECT DISTINCT run_id, job, series, cores, percentage, runtime FROM run_timings)
+SELECT job, series, cores, percentage, count(*) AS n_runs,
+       count(*) FILTER (WHERE runtime IS NULL) AS n_failed,
+       avg(runtime) AS mean_runtime, min(runtime) AS min_runtime, max(runtime) AS max_runtime
+FROM runs GROUP BY job, series, cores, percentage
+"""
+
+#: Speed-up against one core at the same fraction.
+SPEED_UP_SQL = """
+WITH runs AS (SELECT DISTINCT run_id, job, cores, percentage, runtime FROM run_timings WHERE series = 'speedup'),
+m AS (SELECT job, cores, percentage, avg(runtime) AS t FROM runs GROUP BY job, cores, percentage)
+SELECT m.job, m.cores, m.percentage, m.t AS mean_runtime, b.t / m.t AS speed_up,
+       CAST(m.cores AS DOUBLE) AS ideal, b.t / m.t / m.cores AS efficiency
+FROM m LEFT JOIN m AS b ON b.job = m.job AND b.percentage = m.percentage AND b.cores = 1
+"""
+
+#: Size-up against the smallest fraction with a mean on the same cores.
+SIZE_UP_SQL = """
+WITH runs AS (SELECT DISTINCT run_id, job, cores, percentage, runtime FROM run_timings WHERE series = 'sizeup'),
+m AS (SELECT job, cores, percentage, avg(runtime) AS t FROM runs GROUP BY job, cores, percentage),
+b AS (SELECT job, cores, arg_min(t, percentage) AS t0, min(percentage) AS f0 FROM m WHERE t IS NOT NULL GROUP BY job, cores)
+SELECT m.job, m.cores, m.percentage, m.t AS mean_runtime, m.t / b.t0 AS size_up, m.percentage / b.f0 AS ideal
+FROM m LEFT JOIN b ON b.job = m.job AND b.cores = m.cores
+"""
+
+#: Scale-up against the job's smallest setting with a mean.
+SCALE_UP_SQL = """
+WITH runs AS (SELECT DISTINCT run_id, job, cores, percentage, runtime FROM run_timings WHERE series = 'scaleup'),
+m AS (SELECT job, cores, percentage, avg(runtime) AS t FROM runs GROUP BY job, cores, percentage),
+b AS (SELECT job, arg_min(t, cores * 10.0 + percentage) AS t0 FROM m WHERE t IS NOT NULL GROUP BY job)
+SELECT m.job, m.cores, m.percentage, m.t AS mean_runtime, b.t0 / m.t AS scale_up, 1.0 AS ideal
+FROM m LEFT JOIN b ON b.job = m.job
+"""
+
+#: One row per run with its copies, numbered by time of logging.
+RUN_LOG_DEDUPE_SQL = """
+WITH runs AS (
+  SELECT run_id, job, series, cores, percentage, runtime, logged_at, count(*) AS copies
+  FROM run_timings GROUP BY ALL)
+SELECT *, row_number() OVER (ORDER BY logged_at, run_id) AS seq FROM runs
+"""

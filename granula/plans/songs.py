@@ -624,3 +624,66 @@ def song_clustering_run(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("n_points").alias("n_sampled"), "n_clusters", "n_core", "n_border", "n_noise",
                       "largest_cluster", F.lit(explained).alias("pca_variance_kept"),
                       "calinski_harabasz", "davies_bouldin", "silhouette")
+
+
+# --- reference SQL (DuckDB dialect) over the songs and subgenres tables ---------------
+
+#: Row and column counts of the raw and the clean table.
+SONG_SHAPE_SQL = """
+SELECT 'raw' AS stage, count(*) AS n_rows, 23 AS n_columns FROM songs
+UNION ALL
+SELECT 'clean', count(*), 17 FROM songs
+WHERE playlist_genre IN ('pop', 'rock', 'rap', 'edm', 'r&b', 'latin')
+"""
+
+#: Distinct genre values with row counts before and after the genre filter.
+GENRE_VALUES_SQL = """
+SELECT 'raw' AS stage, playlist_genre, count(*) AS n_rows FROM songs GROUP BY playlist_genre
+UNION ALL
+SELECT 'clean', playlist_genre, count(*) FROM songs
+WHERE playlist_genre IN ('pop', 'rock', 'rap', 'edm', 'r&b', 'latin') GROUP BY playlist_genre
+"""
+
+#: Number of distinct genre values, null counted as one, before and after the filter.
+GENRE_VALUE_COUNT_SQL = """
+SELECT 'raw' AS stage, count(DISTINCT playlist_genre) + max(CASE WHEN playlist_genre IS NULL THEN 1 ELSE 0 END) AS n_values
+FROM songs
+UNION ALL
+SELECT 'clean', count(DISTINCT playlist_genre) FROM songs
+WHERE playlist_genre IN ('pop', 'rock', 'rap', 'edm', 'r&b', 'latin')
+"""
+
+#: Clean rows per (genre, subgenre) over the catalog, zero counts included.
+GENRE_COUNTS_SQL = """
+WITH c AS (
+  SELECT playlist_genre, playlist_subgenre, count(*) AS n FROM songs
+  WHERE playlist_genre IN ('pop', 'rock', 'rap', 'edm', 'r&b', 'latin') AND playlist_subgenre IS NOT NULL
+  GROUP BY ALL)
+SELECT coalesce(c.playlist_genre, s.playlist_genre) AS playlist_genre,
+       coalesce(c.playlist_subgenre, s.playlist_subgenre) AS playlist_subgenre,
+       s.playlist_genre IS NOT NULL AS in_catalog, coalesce(c.n, 0) AS n_rows
+FROM c FULL OUTER JOIN subgenres AS s
+  ON c.playlist_genre = s.playlist_genre AND c.playlist_subgenre = s.playlist_subgenre
+"""
+
+#: Exact distinct and null counts of the identifier and name columns.
+SONG_KEY_CARDINALITY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"count(DISTINCT {c}) AS n_distinct FROM songs" for c in KEY_COLUMNS)
+
+#: The ten subgenres with the highest mean finite popularity over the genre-filtered rows.
+TOP_SUBGENRES_SQL = """
+WITH p AS (
+  SELECT playlist_subgenre,
+         CASE WHEN regexp_full_match(trim(track_popularity), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(track_popularity) AS DOUBLE) END AS x
+  FROM songs
+  WHERE playlist_genre IN ('pop', 'rock', 'rap', 'edm', 'r&b', 'latin') AND playlist_subgenre IS NOT NULL),
+g AS (
+  SELECT playlist_subgenre, avg(x) FILTER (WHERE isfinite(x)) AS mean_popularity,
+         count(*) FILTER (WHERE isfinite(x)) AS n_values
+  FROM p GROUP BY playlist_subgenre)
+SELECT CAST(row_number() OVER (ORDER BY mean_popularity DESC, playlist_subgenre) AS INTEGER) AS rank,
+       playlist_subgenre, mean_popularity, n_values
+FROM g WHERE n_values > 0 ORDER BY rank LIMIT 10
+"""
