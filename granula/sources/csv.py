@@ -61,6 +61,7 @@ def csv_write(df: DataFrame, path: str, header: bool = True, quote_all: bool = F
               mode: str = "overwrite") -> None:
     """Write CSV with doubled-quote escaping; nulls become empty fields."""
     (df.write.mode(mode).option("header", str(header).lower()).option("quote", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("escape", '"').option("quoteAll", str(quote_all).lower()).csv(path))
 
 
