@@ -105,14 +105,16 @@ def test_matches_brute_force_with_tiles(spark):
         assert got == brute.dbscan(ids, x, 1.0, 6, mode)
 
 
-def test_feature_points_match_brute_force(spark, sf001):
-    raw = spark.read.parquet(f"{sf001}/feature_points.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feature_points_match_brute_force(spark, data_root, folder):
+    raw = spark.read.parquet(f"{data_root}/{folder}/feature_points.parquet")
     pts = valid_points(raw, id_col="point_id", vec_col="value", dim=14)
     pdf = pts.toPandas()
     x = np.stack(pdf["value"].to_numpy())
     ids = pdf["point_id"].to_numpy()
     res = db.dbscan(pts, 2.0, 20, dim=14, id_col="point_id", vec_col="value")
     got = {r["id"]: (r["cluster"], r["is_core"], r["role"]) for r in res.labels.collect()}
+    assert len(ids) == len(set(ids.tolist()))
     assert got == brute.dbscan(ids, x, 2.0, 20, "symmetric")
 
 
