@@ -126,6 +126,33 @@ def neighbor_flags(points: DataFrame, eps: float, *, dim: int, id_col: str = "id
                     F.coalesce("n_forward", F.lit(0)).cast("long").alias("n_forward")))
 
 
+def neighbor_flags_multi(points: DataFrame, radii: list[float], *, dim: int, id_col: str = "id",
+                         vec_col: str = "features", bucket_dims: list[int] | None = None,
+                         tile_rows: int | None = DEFAULT_TILE_ROWS,
+                         n_rows: int | None = None) -> DataFrame:
+    """Neighbour counts for several radii from one join at the largest.
+
+    Columns ``id``, then ``n_<i>`` and ``f_<i>`` (all and forward counts) for
+    radius ``radii[i]``. The pair distances are the same doubles a join at
+    each radius computes, so every count equals that of :func:`neighbor_flags`.
+    """
+    pts = points.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("features"))
+    pairs = epsilon_join(pts, max(radii), dim=dim, bucket_dims=bucket_dims, tile_rows=tile_rows,
+                         n_rows=n_rows)
+    ends = pairs.select(F.explode(F.array(
+        F.struct(F.col("src").alias("id"), F.lit(True).alias("fwd"), F.col("distance").alias("d")),
+        F.struct(F.col("dst").alias("id"), F.lit(False).alias("fwd"), F.col("distance").alias("d")),
+    )).alias("e")).select("e.*")
+    aggs = []
+    for i, r in enumerate(radii):
+        near = F.col("d") < F.lit(float(r))
+        aggs += [F.count_if(near).alias(f"n_{i}"), F.count_if(near & F.col("fwd")).alias(f"f_{i}")]
+    counts = ends.groupBy("id").agg(*aggs)
+    out = pts.select("id").join(counts, "id", "left")
+    return out.select("id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                              for i in range(len(radii)) for c in (f"n_{i}", f"f_{i}")])
+
+
 @dataclass
 class DbscanResult:
     """The stages of one clustering, all lazily defined over materialised tables.

@@ -248,16 +248,18 @@ def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters, roles and the largest cluster for each swept (eps, min_pts).
 
-    Settings with the same radius share one neighbour count pass.
+    One distance join at the largest radius gives the neighbour counts of
+    every setting; each setting then runs its own edge pass and components.
     """
     pts = materialize(clean_points(spark, data_dir, keep=()))
     dims, n = grid_plan(pts, VEC, DIM, 3)
+    radii = sorted({e for e, _ in SWEEP_SETTINGS}, reverse=True)
+    multi = materialize(db.neighbor_flags_multi(pts, radii, dim=DIM, id_col=ID, vec_col=VEC,
+                                                bucket_dims=dims, n_rows=n))
+    counts_by_eps = {r: multi.select("id", F.col(f"n_{i}").alias("n_neighbors"),
+                                     F.col(f"f_{i}").alias("n_forward")) for i, r in enumerate(radii)}
     parts = []
-    counts_by_eps: dict[float, DataFrame] = {}
     for eps, min_pts in SWEEP_SETTINGS:
-        if eps not in counts_by_eps:
-            counts_by_eps[eps] = materialize(db.neighbor_flags(
-                pts, eps, dim=DIM, id_col=ID, vec_col=VEC, bucket_dims=dims, n_rows=n))
         res = _cluster(spark, data_dir, eps=eps, min_pts=min_pts, points=pts,
                        counts=counts_by_eps[eps], dims=dims, n_rows=n)
         summary = materialize(db.clustering_summary(res.labels))

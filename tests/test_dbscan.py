@@ -174,3 +174,22 @@ def test_roles_and_sizes(spark):
     assert summary == {"n_points": 8, "n_clusters": 2, "n_core": 3, "n_border": 4, "n_noise": 1,
                        "largest_cluster": 4}
     assert res.labels.where(F.col("cluster").isNull()).count() == 0
+
+
+def test_parameter_sweep_matches_brute_force(spark, sf001):
+    from collections import Counter
+
+    from granula.plans import points as plans
+
+    got = {(r["eps"], r["min_pts"]): r.asDict() for r in plans.parameter_sweep(spark, sf001).collect()}
+    pdf = plans.clean_points(spark, sf001, keep=()).toPandas()
+    x = np.stack(pdf["value"].to_numpy())
+    ids = pdf["point_id"].to_numpy()
+    for eps, min_pts in plans.SWEEP_SETTINGS:
+        ref = brute.dbscan(ids, x, eps, min_pts)
+        roles = Counter(v[2] for v in ref.values())
+        sizes = Counter(v[0] for v in ref.values() if v[0] != -1)
+        row = got[(eps, min_pts)]
+        assert (row["n_core"], row["n_border"], row["n_noise"]) == (roles["core"], roles["border"], roles["noise"])
+        assert row["n_clusters"] == len(sizes)
+        assert row["largest_cluster"] == (max(sizes.values()) if sizes else 0)
