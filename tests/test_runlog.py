@@ -24,7 +24,10 @@ def test_ratios_from_published_means(spark):
             ("j", "sizeup", 8, 0.1, 6.65), ("j", "sizeup", 8, 1.0, 46.38),
             ("j", "scaleup", 1, 0.1, 20.35), ("j", "scaleup", 10, 1.0, 48.05)]
     means = sc.mean_runtime(log_rows(spark, rows), ["job", "series", "cores", "percentage"])
-    by = lambda s: means.where(f"series = '{s}'").drop("series")  # noqa
+
+    def by(series):
+        return means.where(f"series = '{series}'").drop("series")
+
     sp = {r["cores"]: r["speed_up"] for r in sc.speed_up(by("speedup")).collect()}
     assert sp[2] == pytest.approx(1.718, abs=5e-4)
     sz = {r["percentage"]: (r["size_up"], r["ideal"]) for r in sc.size_up(by("sizeup")).collect()}
