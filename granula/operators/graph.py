@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from granula.operators.state import RunState
 
@@ -123,22 +122,30 @@ def to_forest(edges: DataFrame) -> DataFrame:
         local_forest, EDGE_SCHEMA)
 
 
+def with_smallest(pairs: DataFrame) -> DataFrame:
+    """Add ``m``, the smallest ``b`` of each ``a``.
+
+    The minimum is combined before the shuffle and joined back, so the rows of
+    a vertex with very many neighbours need not meet in one task.
+    """
+    smallest = pairs.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("m"))
+    return pairs.join(smallest, pairs["a"] == smallest["_a"]).select("a", "b", "m")
+
+
 def large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a vertex to the vertex's smallest neighbour (or itself)."""
     both = edges.select(F.explode(F.array(
         F.struct(F.col("u").alias("a"), F.col("v").alias("b")),
         F.struct(F.col("v").alias("a"), F.col("u").alias("b")),
     )).alias("e")).select("e.*")
-    m = F.least(F.col("a"), F.min("b").over(Window.partitionBy("a")))
-    return (both.withColumn("m", m).where(F.col("b") > F.col("a"))
-            .select(F.col("b").alias("u"), F.col("m").alias("v")).distinct())
+    return (with_smallest(both).where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("u"), F.least("a", "m").alias("v")).distinct())
 
 
 def small_star(edges: DataFrame) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them."""
     oriented = edges.select(F.greatest("u", "v").alias("a"), F.least("u", "v").alias("b"))
-    with_min = oriented.withColumn("m", F.min("b").over(Window.partitionBy("a")))
-    out = with_min.select(F.explode(F.array(
+    out = with_smallest(oriented).select(F.explode(F.array(
         F.struct(F.col("b").alias("u"), F.col("m").alias("v")),
         F.struct(F.col("a").alias("u"), F.col("m").alias("v")),
     )).alias("e")).select("e.*")
@@ -188,6 +195,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, *, id_col: str =
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         rnd += 1
         e = state.save_round("cc", rnd, small_star(large_star(e)))
+        state.drop_round("cc", rnd - 1)
         converged = is_star_forest(e)
         if converged:
             state.mark_done("cc")

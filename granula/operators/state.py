@@ -5,7 +5,7 @@ state folder the stage is written there as Parquet and recorded in a small
 progress table, so a restarted job reads it back instead of recomputing it.
 Without one, stages are written as Parquet under a fresh folder inside the
 session's checkpoint folder: that still cuts the lineage, so a lost executor
-costs one stage, not the whole job. (Writing the table directly takes one
+costs one stage, not the whole job. Those tables go when the application ends. (Writing the table directly takes one
 pass; ``DataFrame.checkpoint`` computes its input twice unless it is cached.)
 """
 
@@ -58,8 +58,22 @@ class RunState:
     def _scratch_write(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.scratch}/{name}"
         df.write.mode("overwrite").parquet(path)
+        folder, fs = self._hadoop(path)
+        fs.deleteOnExit(folder)
         return self.spark.read.parquet(path)
 
+    def _hadoop(self, path: str):
+        """The path and its file system, as the JVM sees them."""
+        sc = self.spark.sparkContext
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return folder, folder.getFileSystem(sc._jsc.hadoopConfiguration())
+
+    def drop_round(self, stage: str, rnd: int) -> None:
+        """Delete a scratch round that this object wrote and nothing reads any more."""
+        if self.state_dir is None:
+            folder, fs = self._hadoop(f"{self.scratch}/{stage}/round={rnd:05d}")
+            fs.delete(folder, True)
+
     # progress table -----------------------------------------------------
     def _progress(self) -> list[tuple[str, int, bool]]:
         if self.state_dir is None:
