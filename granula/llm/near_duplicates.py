@@ -239,3 +239,15 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     return rows.join(first, F.col("part") == F.col("group")).select(
         "doc_id", F.col("n").alias("n_shingles"), F.col("first.i").alias("component_id"),
         (F.col("row") == F.col("first.r")).alias("representative"))
+
+
+def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+                         similar: Similarity = Similarity(80, 100)) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicates` marks as representatives, with all their columns.
+
+    Rows that share an id stay or go together.
+    """
+    kept = near_duplicates(docs, id_col=id_col, text_col=text_col, width=width, similar=similar).where(
+        "representative").select(F.col("doc_id").alias("_kept_id")).distinct()
+    kept = materialize(kept, "near-kept")
+    return docs.join(_sized(kept), F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
