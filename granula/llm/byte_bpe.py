@@ -11,17 +11,19 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as protobuf
 
 from granula.llm.chunks import ChunkMemory
 from granula.llm.packing import read_file
+from granula.llm.portions import portions
 
 #: Contractions, then letters, numbers or other signs with at most one space before, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,19 +71,29 @@ class ByteCodec:
         self.words = [bytes(byte[c] for c in self.model.id_to_piece(i)) for i in range(self.model.get_piece_size() - 1)]
         self.chunks = ChunkMemory(self._encode)
 
-    def _encode(self, chunks: list[str]) -> list[list[int]]:
-        """Ids of each chunk: those of its pre-tokens in order."""
+    def _encode(self, chunks: list[str]) -> list[bytes]:
+        """Ids of each chunk as 32-bit integers: those of its pre-tokens in order."""
         cut = [self.split.findall(c) for c in chunks]
         mapped = [t.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters) for x in cut for t in x]
         encoded = iter(self.model.encode(mapped, num_threads=1))
-        return [[i for _ in x for i in next(encoded)] for x in cut]
+        return [np.array([i for _ in x for i in next(encoded)], np.int32).tobytes() for x in cut]
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; a null text counts as empty."""
-        return [[i for part in parts for i in part] for parts in self.chunks.of(texts)]
+        return [np.frombuffer(b"".join(parts), np.int32) for parts in self.chunks.of(texts)]
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.words.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.words.__getitem__, ids.tolist()))
+
+
+def _with_column(docs: DataFrame, out: str, kind: T.DataType, make: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    """``docs`` with the column that ``make`` gives for each portion of rows, in place of one of that name."""
+    kept = docs.drop(out)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            yield batch.append_column(out, make(batch))
+    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(out, kind)]))
 
 
 def encode_texts(docs: DataFrame, *, ranks: str | None = None, pattern: str = SPLIT_PATTERN,
@@ -93,11 +105,11 @@ def encode_texts(docs: DataFrame, *, ranks: str | None = None, pattern: str = SP
     """
     codec = _shared_codec(docs, ranks, pattern)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(codec().encode(texts.tolist()), dtype=object)
+    def encode(batch: pa.RecordBatch) -> pa.Array:
+        ids = codec().encode(batch.column(text_col).to_pylist())
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
 
-    return docs.withColumn(out, encode(F.col(text_col)))
+    return _with_column(docs, out, T.ArrayType(T.IntegerType()), encode)
 
 
 def decode_ids(docs: DataFrame, *, ranks: str | None = None, pattern: str = SPLIT_PATTERN,
@@ -105,11 +117,11 @@ def decode_ids(docs: DataFrame, *, ranks: str | None = None, pattern: str = SPLI
     """``docs`` with ``out``, the bytes that the ids stand for; null ids count as none."""
     codec = _shared_codec(docs, ranks, pattern)
 
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([codec().decode(() if x is None else x) for x in ids], dtype=object)
+    def decode(batch: pa.RecordBatch) -> pa.Array:
+        return pa.array([codec().decode(np.asarray(x.values if x.is_valid else [], np.int32))
+                         for x in batch.column(ids_col)], pa.binary())
 
-    return docs.withColumn(out, decode(F.col(ids_col)))
+    return _with_column(docs, out, T.BinaryType(), decode)
 
 
 _codecs: dict[tuple[str, str], ByteCodec] = {}

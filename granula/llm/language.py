@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granula.llm.folds import sampled
+from granula.llm.portions import portions
 
 #: Counters for hashed trigrams.
 BUCKETS = 1 << 16
@@ -108,7 +109,7 @@ class LanguageModel:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Trigram counts by language of ``(text, lang)``."""
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in portions(batches):
         lang = np.array(batch.column("lang").to_pylist(), object)
         hashed, owner = trigrams(batch.column("text").to_pylist())
         for x in set(lang.tolist()):

@@ -24,11 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from granula.llm.portions import portions
 from granula.llm.shingles import REMEMBERED_WORDS, scramble
 from granula.operators.state import materialize
 
 #: Most words whose counts are broadcast (16 bytes each).
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 1 << 19
 #: Most words with a class of their own.
 CLASSES = 1 << 12
 #: Most bits of the filter, and bits for each entry.
@@ -38,7 +39,7 @@ PROBES = 5
 SLICES = 64
 
 _END = xxhash.xxh3_64_intdigest(b" ")
-_BATCH_TOKENS = 3_000_000
+_BATCH_TOKENS = 2_000_000
 
 
 class Words(dict):
@@ -83,7 +84,7 @@ def _tally(tokens: Callable[[list], np.ndarray], name: str):
             held.clear()
             return pa.RecordBatch.from_pydict({name: values.view(np.int64), "times": times})
 
-        for batch in batches:
+        for batch in portions(batches):
             held.append(tokens(batch.column("text").cast(pa.binary()).to_pylist()))
             if sum(map(len, held)) > _BATCH_TOKENS:
                 yield counted()
@@ -273,7 +274,7 @@ def score_texts(docs: DataFrame, model: TrainedModel, *, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for batch in batches:
+        for batch in portions(batches):
             known, sizes = words.look_up(batch.column("text").cast(pa.binary()).to_pylist())
             starts = np.cumsum(sizes) - sizes
             rare = known[:, 1] == 0

@@ -19,11 +19,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granula.llm.portions import portions
 from granula.llm.shingles import WordHashes, scramble, shingle_set
 from granula.operators.graph import connected_components
 from granula.operators.state import materialize
@@ -35,6 +37,7 @@ COUNTERS_LOG2 = 22
 #: Keys (8 bytes each) that a join may broadcast.
 BROADCAST_ROWS = 2_000_000
 
+_BLOCK = 1 << 16
 _WORDS = WordHashes()
 _SEEDS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 
@@ -85,7 +88,7 @@ def repeated_tokens(docs: DataFrame, width: int) -> np.ndarray:
             np.add.at(total, _cells(tokens[again]), times[again])
             held.clear()
 
-        for batch in batches:
+        for batch in portions(batches):
             for tokens in _sets(batch, width):
                 key = _digest(tokens)
                 if len(tokens) and key not in seen:
@@ -98,52 +101,62 @@ def repeated_tokens(docs: DataFrame, width: int) -> np.ndarray:
         cells = np.nonzero(total)[0]
         yield pa.RecordBatch.from_pydict({"cell": cells, "times": total[cells]})
 
-    found = (docs.select("text").mapInArrow(count, "cell long, times long").groupBy("cell")
-             .agg(F.ceil(F.log2(F.sum("times") + 1)).cast("byte").alias("level")).toPandas())
-    levels = np.zeros(1 << COUNTERS_LOG2, np.uint8)
-    levels[found["cell"].to_numpy(np.int64)] = found["level"].to_numpy(np.uint8)
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        levels = np.zeros(_BLOCK, np.uint8)
+        levels[rows["cell"] % _BLOCK] = np.ceil(np.log2(rows["times"] + 1))
+        return pd.DataFrame({"block": rows["cell"][:1] // _BLOCK, "levels": [levels.tobytes()]})
+
+    cells = docs.select("text").mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times"))
+    blocks = cells.groupBy(F.floor(F.col("cell") / _BLOCK)).applyInPandas(pack, "block long, levels binary").collect()
+    levels = np.zeros((1 << COUNTERS_LOG2) // _BLOCK * _BLOCK, np.uint8)
+    for row in blocks:
+        levels[row["block"] * _BLOCK:(row["block"] + 1) * _BLOCK] = np.frombuffer(row["levels"], np.uint8)
     return levels
 
 
 def _signatures(levels, width: int, similar: Similarity):
-    """A partition function that replaces ``text`` by the set's size, digest and first prefix."""
+    """A partition function that replaces ``text`` by the set's size, digest and prefixes.
+
+    Of the tokens in the second and third order 16 bits are kept: enough to tell almost all pairs apart
+    that share none, and pairs that share one always agree.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = levels.value
-        for batch in batches:
-            sizes, digests, prefixes = [], [], []
+        for batch in portions(batches):
+            sizes, digests, prefixes, others = [], [], [], [[] for _ in _SEEDS]
             for tokens in _sets(batch, width):
                 n = len(tokens)
-                order = np.lexsort((tokens, late[_cells(tokens)]))[:similar.prefix(n) if n else 0]
+                first = similar.prefix(n) if n else 0
                 sizes.append(n)
                 digests.append(_digest(tokens))
-                prefixes.append(tokens[order].view(np.int64))
+                prefixes.append(tokens[np.lexsort((tokens, late[_cells(tokens)]))[:first]].view(np.int64))
+                for seed, own in zip(_SEEDS, others, strict=True):
+                    own.append(np.sort(scramble(tokens ^ seed))[:first].astype(np.uint16).view(np.int16))
             yield pa.RecordBatch.from_pydict({
                 "row": batch.column("row"), "doc_id": batch.column("doc_id"), "n": pa.array(sizes, pa.int64()),
                 "digest": pa.array(digests, pa.binary()),
-                "prefix": pa.ListArray.from_arrays(
-                    np.cumsum([0, *map(len, prefixes)]).astype(np.int32),
-                    np.concatenate([*prefixes, np.zeros(0, np.int64)]))})
+                "prefix": _lists(prefixes), "second": _lists(others[0]), "third": _lists(others[1])})
     return run
 
 
-def _whole_sets(width: int, similar: Similarity):
-    """A partition function from ``text`` to whole sets and their prefixes in the other orders."""
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]).astype(np.int32), np.concatenate(arrays))
+
+
+def _whole_sets(width: int):
+    """A partition function from ``text`` to whole sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = list(_sets(batch, width))
-            others = [[np.sort(scramble(x ^ seed))[:similar.prefix(len(x))].view(np.int64) for x in sets]
-                      for seed in _SEEDS]
-            yield pa.RecordBatch.from_pydict({
-                "set": pa.array(map(_digest, sets), pa.binary()), "tokens": pa.array([x.tobytes() for x in sets], pa.binary()),
-                "second": pa.array(others[0], pa.list_(pa.int64())),
-                "third": pa.array(others[1], pa.list_(pa.int64()))})
+            yield pa.RecordBatch.from_pydict({"set": pa.array(map(_digest, sets), pa.binary()),
+                                              "tokens": pa.array([x.tobytes() for x in sets], pa.binary())})
     return run
 
 
 def _compare(similar: Similarity):
     """A partition function that keeps the pairs whose whole sets are similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             keep = []
             for a, b in zip(batch.column("tokens_a").to_pylist(), batch.column("tokens_b").to_pylist(), strict=True):
                 x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
@@ -153,14 +166,6 @@ def _compare(similar: Similarity):
     return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
-    """The similar ones of the pairs ``(a, b)``: both other orders must agree before the comparison."""
-    side = lambda x: sets.select(*[F.col(c).alias(f"{c}_{x}") for c in sets.columns])
-    both = pairs.join(side("a"), F.col("a") == F.col("of_a")).join(side("b"), F.col("b") == F.col("of_b"))
-    both = both.where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
-    return both.select("a", "b", "tokens_a", "tokens_b").mapInArrow(_compare(similar), "a long, b long")
-
-
 def _sized(keys: DataFrame) -> DataFrame:
     """Mark a table of keys for broadcasting if it is small; otherwise Spark shuffles both sides."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
@@ -185,7 +190,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     levels = spark.sparkContext.broadcast(repeated_tokens(texts, width))
     signed = materialize(
         texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-            _signatures(levels, width, similar), "row long, doc_id long, n long, digest binary, prefix array<long>"),
+            _signatures(levels, width, similar), "row long, doc_id long, n long, digest binary, "
+                                              "prefix array<long>, second array<smallint>, third array<smallint>"),
         "near-signatures")
 
     # Equal sets are one vertex, named after the row with the smallest id.
@@ -196,16 +202,33 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     postings = (signed.join(classes.select("vertex"), F.col("row") == F.col("vertex"), "left_semi")
                 .select("row", "n", F.posexplode("prefix").alias("at", "token")))
-    tokens = materialize(postings.groupBy("token").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-                         .select("token"), "near-tokens")
+    # Two documents that meet alone are worth a look only if their sizes are close enough.
+    close = (F.col("rows") > 2) | (similar.of * F.col("lo") >= similar.least * F.col("hi"))
+    tokens = materialize(
+        postings.groupBy("token").agg(F.count(F.lit(1)).alias("rows"), F.min("n").alias("lo"), F.max("n").alias("hi"))
+        .where((F.col("rows") > 1) & close).select("token"), "near-tokens")
     shared = materialize(postings.join(_sized(tokens), "token"), "near-postings")
-    needed = materialize(shared.select("row").distinct(), "near-needed")
-    owners = classes.join(needed, F.col("vertex") == F.col("row")).select("set", "vertex", "id")
-    found = texts.join(_sized(owners.select("id")), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    sets = found.select("text").mapInArrow(
-        _whole_sets(width, similar), "set binary, tokens binary, second array<long>, third array<long>")
-    sets = materialize(owners.withColumnRenamed("vertex", "of").join(sets.dropDuplicates(["set"]), "set").select(
-        "of", "tokens", "second", "third"), "near-sets")
+
+    def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
+        """The pairs ``(a, b)`` with the columns of both rows in ``table``, which is keyed by ``of``."""
+        side = lambda x: table.select(*[F.col(c).alias(f"{c}_{x}") for c in table.columns])
+        return pairs.join(side("a"), F.col("a") == F.col("of_a")).join(side("b"), F.col("b") == F.col("of_b"))
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
+
+    def similar_pairs(pairs: DataFrame, name: str) -> DataFrame:
+        """The similar ones of the pairs ``(a, b)``: the other orders must agree before whole sets are compared."""
+        prefixes = materialize(signed.select(F.col("row").alias("of"), "second", "third").join(
+            _sized(materialize(ends(pairs), f"{name}-ends")), F.col("of") == F.col("vertex"), "left_semi"), f"{name}-prefixes")
+        agreed = materialize(with_both(pairs, prefixes).where(
+            F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b"), f"{name}-agreed")
+        owners = materialize(classes.join(ends(agreed), "vertex"), f"{name}-owners")
+        found = texts.join(_sized(owners.select("id")), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+        sets = found.select("text").mapInArrow(_whole_sets(width), "set binary, tokens binary").dropDuplicates(["set"])
+        sets = materialize(owners.join(sets, "set").select(F.col("vertex").alias("of"), "tokens"), f"{name}-sets")
+        return materialize(with_both(agreed, sets).select("a", "b", "tokens_a", "tokens_b").mapInArrow(
+            _compare(similar), "a long, b long"), f"{name}-links")
 
     def candidates(x: DataFrame, y: DataFrame, differ: Column) -> DataFrame:
         """Distinct pairs whose first shared token leaves room for the overlap they need."""
@@ -217,19 +240,20 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     centres = (shared.groupBy("token").agg(F.min(F.struct("at", "row", "n")).alias("c"))
                .select("token", "c.at", "c.row", "c.n"))
     tried = materialize(candidates(shared, centres, F.col("x.row") != F.col("y.row")), "near-star-pairs")
-    links = materialize(_links(tried, sets, similar), "near-star-links")
-    parts = materialize(connected_components(needed, links, id_col="row", src="a", dst="b"), "near-parts")
+    links = similar_pairs(tried, "near-star")
+    components = lambda edges: connected_components(
+        edges.select(F.explode(F.array("a", "b")).alias("vertex")), edges, id_col="vertex", src="a", dst="b")
+    parts = materialize(components(links).select(F.col("vertex").alias("row"), "component"), "near-parts")
 
     # Tokens whose documents are not all connected yet, each with its component.
-    placed = shared.join(parts, "row").select("token", "at", "row", "n", "component")
-    split = (placed.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo < hi").select("token"))
+    placed = shared.join(parts, "row", "left").select("token", "at", "row", "n", F.coalesce("component", "row").alias("part"))
+    split = (placed.groupBy("token").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.count("part").alias("rows"))
+             .where("lo < hi and rows > 2").select("token"))
     open_ = materialize(placed.join(split, "token"), "near-open")
-    rest = candidates(open_, open_, F.col("x.component") < F.col("y.component")).join(tried, ["a", "b"], "left_anti")
-    more = _links(rest, sets, similar)
-    linked = materialize(links.unionByName(more), "near-links")
-    parts = connected_components(needed, linked, id_col="row", src="a", dst="b").select(
-        F.col("row").alias("vertex"), F.col("component").alias("joined"))
+    rest = materialize(candidates(open_, open_, F.col("x.part") < F.col("y.part")).join(tried, ["a", "b"], "left_anti"),
+                       "near-rest-pairs")
+    linked = materialize(links.unionByName(similar_pairs(rest, "near-rest")), "near-links")
+    parts = components(linked).select("vertex", F.col("component").alias("joined"))
 
     joined = classes.join(parts, "vertex", "left").select("set", F.coalesce("joined", "vertex").alias("part"))
     rows = signed.join(joined, F.col("digest") == F.col("set"), "left").select(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granula.llm.chunks import ChunkMemory
+from granula.llm.portions import portions
 
 SEQUENCE_TOKENS = 1024
 OPEN_SEQUENCES = 256
@@ -93,7 +94,7 @@ def pack_documents(docs: DataFrame, *, tokenizer: str | None = None, end_token:
         chunks = ChunkMemory(encoder())
         bins = BestFit(size, most_open)
         first_sequence = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in portions(batches, 1024):
             pieces = []
             for doc, parts in zip(batch.column("doc_id").to_pylist(), chunks.of(batch.column("text").to_pylist()), strict=True):
                 ids = b"".join(parts) + end
