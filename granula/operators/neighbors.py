@@ -191,9 +191,16 @@ def epsilon_join(points: DataFrame, eps: float, *, dim: int, id_col: str = "id",
     return l.join(r, on=F.expr(cond), how="inner").selectExpr(*out)
 
 
+#: Spark conf key that fixes the partitions of a distance join, for timing runs on part of a cluster.
+JOIN_PARTITIONS_CONF = "spark.granula.join.partitions"
+
+
 def join_partitions(spark) -> int:
     """Partitions for pair-generating joins: the shuffle setting, and at least
     four per core so heavy cells spread over every core."""
+    fixed = spark.conf.get(JOIN_PARTITIONS_CONF, None)
+    if fixed:
+        return int(fixed)
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
 

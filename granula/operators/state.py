@@ -11,6 +11,7 @@ pass; ``DataFrame.checkpoint`` computes its input twice unless it is cached.)
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -135,6 +136,20 @@ class RunState:
             self._record(stage, -2, True)
 
 
+def input_key(df: DataFrame, *params: object) -> str:
+    """A name for progress on ``df`` with these parameters.
+
+    It changes when one of the input files is replaced, grows or is read from another place.
+    """
+    sc = df.sparkSession.sparkContext
+    seen = []
+    for name in sorted(df.inputFiles()):
+        path = sc._jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(path)
+        seen.append((name, status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr((df.schema.simpleString(), seen, params)).encode()).hexdigest()[:24]
+
+
 def first_or_none(df: DataFrame, col: str):
     """Value of ``col`` in the first row, or None for an empty frame."""
     rows = df.select(F.col(col)).limit(1).collect()

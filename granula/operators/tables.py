@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from granula.functions.text import parse_double
+from granula.operators.state import materialize
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -107,8 +108,9 @@ def running_before(df: DataFrame, keys: Sequence[str], order: str | Sequence[str
     order = [order] if isinstance(order, str) else list(order)
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(parts, *[F.col(c) for c in [*keys, *order]]).withColumn(
-        "_p", F.spark_partition_id())
+    # Written once: each range partitioning samples its own bounds, so totals and rows must share one.
+    ranged = materialize(df.repartitionByRange(parts, *[F.col(c) for c in [*keys, *order]]).withColumn(
+        "_p", F.spark_partition_id()), "ranged")
     local_w = (Window.partitionBy("_p", *keys).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1))
     with_local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(local_w), F.lit(0)))

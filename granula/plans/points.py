@@ -49,9 +49,8 @@ def _cluster(spark: SparkSession, data_dir: str, eps: float = EPS, min_pts: int
              mode: str = "symmetric", points: DataFrame | None = None,
              counts: DataFrame | None = None, dims=None, n_rows=None) -> db.DbscanResult:
     pts = points if points is not None else clean_points(spark, data_dir, keep=())
-    key = f"dbscan-{mode}-{eps}-{min_pts}"
     return db.dbscan(pts, eps, min_pts, dim=DIM, id_col=ID, vec_col=VEC, mode=mode,
-                     state_dir=state_dir(spark, key), counts=counts, bucket_dims=dims,
+                     state_dir=state_dir(spark, pts, mode, eps, min_pts), counts=counts, bucket_dims=dims,
                      n_rows=n_rows)
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ from pyspark.sql import types as T
 from granula.operators import dbscan as db
 from granula.operators import scaling as sc
 from granula.operators.evaluate import keyed_sample
+from granula.operators.neighbors import JOIN_PARTITIONS_CONF
+from granula.operators.state import materialize
 from granula.sources.csv import csv_scan_schema
 from granula.sources.runlog import RunLog
 
@@ -104,26 +108,43 @@ def new_run_id() -> int:
     return uuid.uuid4().int >> 65
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Session settings for the time of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def timing_run(spark: SparkSession, points: DataFrame, *, cores: int, fraction: float, log: RunLog,
                job: str, series: str, eps: float = 2.0, min_pts: int = 20, seed: int = 123456,
                dim: int = 14, id_col: str = "point_id", vec_col: str = "value") -> DataFrame:
     """Time one clustering of a keyed ``fraction`` sample spread over ``cores`` partitions.
 
     The clock covers sampling and clustering through to a written result;
-    loading and validation happen before it starts. One line is appended to
+    loading and validation happen before it starts. Every join and shuffle has
+    ``cores`` partitions, so no more tasks run at a time. One line is appended to
     ``log`` with a new run id; the result row is ``cores, percentage, runtime``.
     """
     if cores < 1:
         raise ValueError("cores must be a positive integer")
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
-    start = time.perf_counter()
-    sample = keyed_sample(points, id_col, fraction, seed).repartition(cores)
-    res = db.dbscan(sample, eps, min_pts, dim=dim, id_col=id_col, vec_col=vec_col)
-    from granula.operators.state import materialize
-
-    materialize(res.labels, "timed_labels")
-    runtime = time.perf_counter() - start
+    points = materialize(points, "timed_points")
+    with _settings(spark, {JOIN_PARTITIONS_CONF: cores, "spark.sql.shuffle.partitions": cores}):
+        start = time.perf_counter()
+        sample = keyed_sample(points, id_col, fraction, seed).repartition(cores)
+        res = db.dbscan(sample, eps, min_pts, dim=dim, id_col=id_col, vec_col=vec_col)
+        materialize(res.labels, "timed_labels")
+        runtime = time.perf_counter() - start
     line = spark.createDataFrame(
         [(new_run_id(), job, series, int(cores), float(fraction), float(runtime), datetime.now())],
         RUN_SCHEMA)

@@ -532,7 +532,7 @@ def song_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cluster_songs(spark: SparkSession, points: DataFrame, dim: int, eps: float, min_pts: int,
                    key: str) -> db.DbscanResult:
     return db.dbscan(points, eps, min_pts, dim=dim, id_col="id", vec_col="features",
-                     state_dir=state_dir(spark, key))
+                     state_dir=state_dir(spark, points, key, eps, min_pts))
 
 
 def song_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -568,7 +568,7 @@ def song_cluster_subgenre_crosstab(spark: SparkSession, data_dir: str) -> DataFr
 
 #: Variants of the ablation: the dimensions each removes.
 ABLATION_VARIANTS = [("full", ()), ("no_genre", ("genre",)), ("no_genre_mode", ("genre", "mode"))]
-#: Extra settings run for the smallest variant, as in the original manual reruns.
+#: Extra settings run for the smallest variant, as in runs with each feature left out by hand.
 ABLATION_EXTRA = [(1.7, 10), (1.6, 10), (1.2, 5)]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Spark conf key naming the folder where jobs write their result tables.
 OUTPUT_DIR_CONF = "spark.granula.output.dir"
@@ -71,14 +71,16 @@ def output_dir(spark: SparkSession, name: str) -> str:
 STATE_DIR_CONF = "spark.granula.state.dir"
 
 
-def state_dir(spark: SparkSession, name: str) -> str | None:
-    """Progress folder for job ``name`` when ``spark.granula.state.dir`` is set, else None.
+def state_dir(spark: SparkSession, df: DataFrame, *params: object) -> str | None:
+    """Progress folder for a job over ``df`` when ``spark.granula.state.dir`` is set, else None.
 
     With a progress folder a stopped job resumes from its last finished stage;
     without one its stages are checkpointed and a restart recomputes them.
-    The caller keys ``name`` by input and parameters.
+    Each input (by path, size and time of its files) and each set of parameters has its own.
     """
     root = spark.conf.get(STATE_DIR_CONF, None)
     if not root:
         return None
-    return root.rstrip("/") + "/" + name
+    from granula.operators.state import input_key
+
+    return root.rstrip("/") + "/" + input_key(df, *params)
