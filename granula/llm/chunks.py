@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable
 
 #: Chunks that a task remembers; beyond that it starts afresh, so memory stays bounded.
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 800_000
 
 #: White space (code points 28 to 31 aren't white space to the tokenizers), then what follows up to the next.
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -28,7 +28,11 @@ class ChunkMemory(dict):
         if len(self) > REMEMBERED_CHUNKS:
             self.clear()
         cut = [_CHUNK.findall(t or "") for t in texts]
-        fresh = list({c for chunks in cut for c in chunks if c not in self})
+        found = [list(map(self.get, chunks)) for chunks in cut]
+        missed = [i for i, parts in enumerate(found) if None in parts]
+        fresh = list({c for i in missed for c, part in zip(cut[i], found[i], strict=True) if part is None})
         if fresh:
             self.update(zip(fresh, self.encode(fresh), strict=True))
-        return [[self[c] for c in chunks] for chunks in cut]
+            for i in missed:
+                found[i] = list(map(self.__getitem__, cut[i]))
+        return found
