@@ -9,8 +9,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-#: Chunks that a task remembers; beyond that it starts afresh, so memory stays bounded.
-REMEMBERED_CHUNKS = 800_000
+#: Chunks that a task remembers; beyond that it forgets the later half. Frequent chunks come early and stay.
+REMEMBERED_CHUNKS = 300_000
 
 #: White space (code points 28 to 31 aren't white space to the tokenizers), then what follows up to the next.
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -26,7 +26,8 @@ class ChunkMemory(dict):
     def of(self, texts: list[str | None]) -> list[list]:
         """The results of each text's chunks in order; a null text has none."""
         if len(self) > REMEMBERED_CHUNKS:
-            self.clear()
+            for _ in range(len(self) - REMEMBERED_CHUNKS // 2):
+                self.popitem()
         cut = [_CHUNK.findall(t or "") for t in texts]
         found = [list(map(self.get, chunks)) for chunks in cut]
         missed = [i for i, parts in enumerate(found) if None in parts]

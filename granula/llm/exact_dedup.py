@@ -29,6 +29,9 @@ TABLE_BYTES = 48 << 20
 #: Spill files for each level of partitioning.
 FANOUT = 16
 
+#: Kept texts (an id and a digest each) that a join may broadcast.
+BROADCAST_TEXTS = 500_000
+
 _LAST = np.iinfo(np.int64).max
 
 
@@ -177,9 +180,19 @@ def exact_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 def drop_exact_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                       table_bytes: int = TABLE_BYTES) -> DataFrame:
     """The rows of ``docs`` that :func:`exact_copies` keeps, with all their columns."""
-    kept = exact_copies(docs, id_col=id_col, text_col=text_col, table_bytes=table_bytes).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_digest"))
-    marked = docs.withColumn("_digest", F.sha2(single_spaced(F.col(text_col)), 256))
+    groups = materialize(
+        exact_copies(docs, id_col=id_col, text_col=text_col, table_bytes=table_bytes)
+        .groupBy(F.col("doc_id").alias("_kept_id"), F.unhex("text_sha256").alias("_kept_digest"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.max("kept").alias("_kept")).where("_kept"), "kept-texts")
+    marked = docs.withColumn("_digest", F.unhex(F.sha2(single_spaced(F.col(text_col)), 256)))
     same = F.col("_digest").eqNullSafe(F.col("_kept_digest")) & F.col(id_col).eqNullSafe(F.col("_kept_id"))
-    return (marked.join(kept, same, "left_semi").dropDuplicates([id_col, "_digest"])
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+
+    def rows_of(kept: DataFrame) -> DataFrame:
+        kept = F.broadcast(kept) if kept.count() <= BROADCAST_TEXTS else kept
+        return marked.join(kept, same, "left_semi")
+
+    out = rows_of(groups.where("_rows = 1"))
+    repeated = groups.where("_rows > 1")
+    if not repeated.isEmpty():
+        out = out.unionByName(rows_of(repeated).dropDuplicates([id_col, "_digest"]))
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns])

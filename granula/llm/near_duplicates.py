@@ -3,8 +3,9 @@
 Candidates come from prefix filters under several global token orders. Two sets
 that are similar enough must share a token among the first few of each, in any
 order that all sets follow. The first order puts tokens that repeat across
-documents last, so passages that many documents share don't bring them together;
-the others are pseudo-random. Pairs that meet in the first order are kept if their
+documents last, so passages that many documents share don't bring them together,
+and before them those made of frequent words, which meet by chance; the others are
+pseudo-random. Pairs that meet in the first order are kept if their
 prefixes also meet in the other orders, and only then compared whole.
 
 A group of n near copies has about n*n/2 similar pairs. To find what is connected,
@@ -26,19 +27,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granula.llm.portions import portions
-from granula.llm.shingles import WordHashes, scramble, shingle_set
+from granula.llm.shingles import WordHashes, joined, scramble, shingle_set
 from granula.operators.graph import connected_components
 from granula.operators.state import materialize
 
-#: Counters of repeated tokens, one byte each, sent to every worker. More tokens than
-#: counters make the order less sharp, never the result less exact.
+#: Counters of repeated tokens and frequent words, one byte each, sent to every worker. More
+#: tokens than counters make the order less sharp, never the result less exact.
 COUNTERS_LOG2 = 22
 
 #: Keys (8 bytes each) that a join may broadcast.
 BROADCAST_ROWS = 2_000_000
 
+#: Occurrences in a partition from which a word is counted as frequent there.
+FREQUENT = 8
+
 _BLOCK = 1 << 16
-_WORDS = WordHashes()
 _SEEDS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 
 
@@ -58,9 +61,9 @@ class Similarity:
         return F.ceil(self.least * (a + b) / F.lit(self.least + self.of))
 
 
-def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+def _word_lists(batch: pa.RecordBatch, words: WordHashes) -> Iterator[np.ndarray]:
     for text in batch.column("text").cast(pa.binary()).to_pylist():
-        yield shingle_set(_WORDS.of(text or b""), width)
+        yield words.of(text or b"")
 
 
 def _digest(tokens: np.ndarray) -> bytes:
@@ -71,30 +74,35 @@ def _cells(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - COUNTERS_LOG2)).astype(np.int64)
 
 
-def repeated_tokens(docs: DataFrame, width: int) -> np.ndarray:
-    """For each counter, the rounded-up log2 of how often its tokens repeat across documents.
+def count_repeats(docs: DataFrame, width: int) -> np.ndarray:
+    """For each counter, the rounded-up log2 of how often its tokens and words occur.
 
-    Every partition counts its tokens once for each distinct set, and reports those
-    that it saw more than once. The result has ``2 ** COUNTERS_LOG2`` bytes at any scale.
+    Every partition counts each distinct set once. It reports the tokens that more than one
+    of them has, and its frequent words. The result has ``2 ** COUNTERS_LOG2`` bytes at any scale.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTERS_LOG2, np.int64)
         seen: set[bytes] = set()
+        words = WordHashes()
         held: list[np.ndarray] = []
+        said: list[np.ndarray] = []
 
         def add() -> None:
-            tokens, times = np.unique(np.concatenate(held), return_counts=True)
-            again = times > 1
-            np.add.at(total, _cells(tokens[again]), times[again])
-            held.clear()
+            for values, least in ((held, 2), (said, FREQUENT)):
+                found, times = np.unique(np.concatenate(values), return_counts=True)
+                often = times >= least
+                np.add.at(total, _cells(found[often]), times[often])
+                values.clear()
 
         for batch in portions(batches):
-            for tokens in _sets(batch, width):
+            for own in _word_lists(batch, words):
+                tokens = shingle_set(own, width)
                 key = _digest(tokens)
                 if len(tokens) and key not in seen:
                     seen.add(key)
                     held.append(tokens)
-            if sum(map(len, held)) > 4_000_000:
+                    said.append(own)
+            if sum(map(len, held)) > 2_000_000:
                 add()
         if held:
             add()
@@ -114,6 +122,15 @@ def repeated_tokens(docs: DataFrame, width: int) -> np.ndarray:
     return levels
 
 
+def _with_rarest_word(words: np.ndarray, common: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle set of ``words``, and for each shingle how common the rarest of its words is."""
+    width = min(width, len(words))
+    if not width:
+        return words, common
+    tokens, at = np.unique(joined(words, width), return_index=True)
+    return tokens, np.lib.stride_tricks.sliding_window_view(common, width)[at].min(1)
+
+
 def _signatures(levels, width: int, similar: Similarity):
     """A partition function that replaces ``text`` by the set's size, digest and prefixes.
 
@@ -122,14 +139,16 @@ def _signatures(levels, width: int, similar: Similarity):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = levels.value
+        words = WordHashes()
         for batch in portions(batches):
             sizes, digests, prefixes, others = [], [], [], [[] for _ in _SEEDS]
-            for tokens in _sets(batch, width):
+            for own in _word_lists(batch, words):
+                tokens, common = _with_rarest_word(own, late[_cells(own)], width)
                 n = len(tokens)
                 first = similar.prefix(n) if n else 0
                 sizes.append(n)
                 digests.append(_digest(tokens))
-                prefixes.append(tokens[np.lexsort((tokens, late[_cells(tokens)]))[:first]].view(np.int64))
+                prefixes.append(tokens[np.lexsort((tokens, common, late[_cells(tokens)]))[:first]].view(np.int64))
                 for seed, own in zip(_SEEDS, others, strict=True):
                     own.append(np.sort(scramble(tokens ^ seed))[:first].astype(np.uint16).view(np.int16))
             yield pa.RecordBatch.from_pydict({
@@ -146,8 +165,9 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 def _whole_sets(width: int):
     """A partition function from ``text`` to whole sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordHashes()
         for batch in portions(batches):
-            sets = list(_sets(batch, width))
+            sets = [shingle_set(own, width) for own in _word_lists(batch, words)]
             yield pa.RecordBatch.from_pydict({"set": pa.array(map(_digest, sets), pa.binary()),
                                               "tokens": pa.array([x.tobytes() for x in sets], pa.binary())})
     return run
@@ -187,7 +207,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     spark: SparkSession = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    levels = spark.sparkContext.broadcast(repeated_tokens(texts, width))
+    levels = spark.sparkContext.broadcast(count_repeats(texts, width))
     signed = materialize(
         texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
             _signatures(levels, width, similar), "row long, doc_id long, n long, digest binary, "
@@ -200,7 +220,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                           .select(F.col("digest").alias("set"), F.col("first.r").alias("vertex"),
                                   F.col("first.i").alias("id")), "near-classes")
 
-    postings = (signed.join(classes.select("vertex"), F.col("row") == F.col("vertex"), "left_semi")
+    postings = (signed.join(_sized(classes.select("vertex")), F.col("row") == F.col("vertex"), "left_semi")
                 .select("row", "n", F.posexplode("prefix").alias("at", "token")))
     # Two documents that meet alone are worth a look only if their sizes are close enough.
     close = (F.col("rows") > 2) | (similar.of * F.col("lo") >= similar.least * F.col("hi"))

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: Words a task remembers the hash of; beyond that it starts afresh, so memory stays bounded.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
