@@ -245,8 +245,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
             F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b"), f"{name}-agreed")
         owners = materialize(classes.join(ends(agreed), "vertex"), f"{name}-owners")
         found = texts.join(_sized(owners.select("id")), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-        sets = found.select("text").mapInArrow(_whole_sets(width), "set binary, tokens binary").dropDuplicates(["set"])
-        sets = materialize(owners.join(sets, "set").select(F.col("vertex").alias("of"), "tokens"), f"{name}-sets")
+        sets = found.select("text").mapInArrow(_whole_sets(width), "set binary, tokens binary")
+        sets = materialize(sets.join(_sized(owners.select("set", "vertex")), "set").select(F.col("vertex").alias("of"), "tokens"), f"{name}-sets")
         return materialize(with_both(agreed, sets).select("a", "b", "tokens_a", "tokens_b").mapInArrow(
             _compare(similar), "a long, b long"), f"{name}-links")
 

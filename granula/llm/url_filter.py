@@ -130,8 +130,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, id_col: str = "page_i
     lengths = sorted({len(r.path) for r in rules}) or [0]
     keyed = parts.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), lengths))
     universe = keyed.select(F.explode("keys").alias("key"))
-    cascades = {verdict: Cascade.build(spark.createDataFrame(
-        [(r.host.lower() + r.path,) for r in rules if r.verdict == verdict], "key string"), universe)
+    listed = lambda keys: spark.range(1).select(
+        F.explode(F.array(*map(F.lit, keys)).cast("array<string>")).alias("key"))
+    cascades = {verdict: Cascade.build(listed([r.host.lower() + r.path for r in rules if r.verdict == verdict]), universe)
         for verdict in (ALLOW, BLOCK)}
     verdict = lambda key: F.when(cascades[BLOCK].holds(key), BLOCK).when(cascades[ALLOW].holds(key), ALLOW)
     fitting = F.filter(F.transform("keys", lambda k: F.struct(F.char_length(k).alias("size"), k.alias("rule"),
