@@ -26,6 +26,10 @@ from granula.operators.neighbors import (
 from granula.session import output_dir, state_dir
 
 TABLE = "feature_points"
+#: Points of a catalog in which one region holds a large share of them.
+CROWDED_TABLE = "crowded_points"
+#: Radius within which two tracks are nearly identical.
+SAME_TRACK = 0.05
 ID, VEC, GENRE = "point_id", "value", "genre"
 DIM = 14
 EPS = 2.0
@@ -36,8 +40,8 @@ SAMPLE_FRACTION = 0.5
 SAMPLE_SEED = 123456
 
 
-def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{TABLE}.parquet")
+def read_points(spark: SparkSession, data_dir: str, table: str = TABLE) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
 def clean_points(spark: SparkSession, data_dir: str, keep=(GENRE,)) -> DataFrame:
@@ -76,6 +80,12 @@ def point_pairs_within_eps(spark: SparkSession, data_dir: str, eps: float = EPS)
     return epsilon_join(pts, eps, dim=DIM, id_col=ID, vec_col=VEC)
 
 
+def point_pairs_tiled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of nearly identical tracks in the crowded catalog: src < dst, distance."""
+    pts = valid_points(read_points(spark, data_dir, CROWDED_TABLE), id_col=ID, vec_col=VEC, dim=DIM, keep=())
+    return epsilon_join(pts, SAME_TRACK, dim=DIM, id_col=ID, vec_col=VEC)
+
+
 def eps_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs within each swept radius, the point count and the largest degree.
 
@@ -183,22 +193,39 @@ def core_point_components(spark: SparkSession, data_dir: str) -> DataFrame:
                                  size.cast("long").alias("component_size"))
 
 
-def point_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Core, border and noise counts under the symmetric and forward neighbourhoods.
-
-    Both clusterings share one neighbour count pass.
-    """
-    pts = materialize(clean_points(spark, data_dir, keep=()))
+def _both_modes(spark: SparkSession, data_dir: str, pts: DataFrame) -> dict[str, db.DbscanResult]:
+    """The symmetric and the forward clustering of ``pts``, from one neighbour count pass."""
     dims, n = grid_plan(pts, VEC, DIM, 3)
     counts = materialize(db.neighbor_flags(pts, EPS, dim=DIM, id_col=ID, vec_col=VEC,
                                            bucket_dims=dims, n_rows=n))
-    parts = []
-    for mode in db.MODES:
-        res = _cluster(spark, data_dir, mode=mode, points=pts, counts=counts, dims=dims, n_rows=n)
-        parts.append(db.point_roles(res.labels, mode))
+    return {mode: _cluster(spark, data_dir, mode=mode, points=pts, counts=counts, dims=dims, n_rows=n)
+            for mode in db.MODES}
+
+
+def point_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core, border and noise counts under the symmetric and forward neighbourhoods."""
+    pts = materialize(clean_points(spark, data_dir, keep=()))
+    parts = [db.point_roles(res.labels, mode) for mode, res in _both_modes(spark, data_dir, pts).items()]
     return parts[0].unionByName(parts[1])
 
 
+def clustering_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the clusters match the known genres, and the forward-only clusters the usual ones.
+
+    Noise counts as one more cluster; points of unknown genre are left out of the comparisons with genres.
+    """
+    pts = materialize(clean_points(spark, data_dir))
+    labels = pts.select(ID, GENRE)
+    for mode, res in _both_modes(spark, data_dir, pts.select(ID, VEC)).items():
+        labels = labels.join(_labels(res).select(ID, F.col("cluster").alias(mode)), ID)
+    labels = materialize(labels)
+    known = labels.where(F.col(GENRE).isNotNull())
+    parts = [ev.agreement(rows, a, b).select(F.lit(a).alias("labels_a"), F.lit(b).alias("labels_b"), "*")
+             for rows, a, b in ((known, "symmetric", GENRE), (known, "forward", GENRE),
+                                (labels, "symmetric", "forward"))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def point_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The noise points with their vectors and genre."""
     pts = clean_points(spark, data_dir)

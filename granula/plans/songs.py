@@ -566,6 +566,25 @@ def song_cluster_subgenre_crosstab(spark: SparkSession, data_dir: str) -> DataFr
                          F.col("n_rows").cast("long"), (F.col("n_rows") / total).alias("share"))
 
 
+def song_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading genre and mean measures of each song cluster's core rows, and of the noise rows."""
+    clean = materialize(_clean(spark, data_dir), "clean_songs")
+    f = fit_song_features(spark, data_dir, clean=clean)
+    pts = materialize(f.projected(N_COMPONENTS).select("id", "features"), "song_points")
+    labels = _cluster_songs(spark, pts, N_COMPONENTS, EPS, MIN_PTS, f"songs-{EPS}-{MIN_PTS}").labels
+    profiled = labels.where(F.col("is_core") | (F.col("cluster") == db.NOISE)).select("id", "cluster")
+    measures = [*MEASURES, "release_year"]
+    genres = usable_rows(clean).join(profiled, "id").groupBy("cluster", "playlist_genre").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(m) for m in measures])
+    first = F.min(F.struct((-F.col("n")).alias("less"), "playlist_genre"))
+    rows = genres.groupBy("cluster").agg(F.sum("n").alias("n_rows"), first.alias("top"),
+                                         *[(F.sum(m) / F.sum("n")).alias(f"mean_{m}") for m in measures])
+    return rows.select("cluster", (F.col("cluster") == db.NOISE).alias("is_noise"), "n_rows",
+                       F.col("top.playlist_genre").alias("top_genre"),
+                       (-F.col("top.less") / F.col("n_rows")).alias("top_genre_share"),
+                       *[f"mean_{m}" for m in measures])
+
+
 #: Variants of the ablation: the dimensions each removes.
 ABLATION_VARIANTS = [("full", ()), ("no_genre", ("genre",)), ("no_genre_mode", ("genre", "mode"))]
 #: Extra settings run for the smallest variant, as in runs with each feature left out by hand.

@@ -64,3 +64,33 @@ def start_speed_up(spark: SparkSession, source_dir: str, result_dir: str, checkp
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def growth_tables(means: DataFrame) -> DataFrame:
+    """Scale-up and size-up of every job in one table, from the mean runtimes of all series."""
+    def of(series: str) -> DataFrame:
+        return means.where(F.col("series") == series).select("job", "cores", "percentage", "mean_runtime")
+
+    def named(table: DataFrame, series: str, ratio: str) -> DataFrame:
+        return table.select("job", F.lit(series).alias("series"), "cores", "percentage", "mean_runtime",
+                            F.col(ratio).alias("ratio"), "ideal")
+
+    return named(sc.scale_up(of("scaleup")), "scaleup", "scale_up").unionByName(
+        named(sc.size_up(of("sizeup")), "sizeup", "size_up"))
+
+
+def start_scale_up(spark: SparkSession, source_dir: str, result_dir: str, checkpoint: str,
+                   files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Keep each job's scale-up and size-up table current; a new baseline run updates every ratio on it."""
+    means = running_means(read_run_stream(spark, source_dir, files_per_batch))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Several parts of the table read the means; kept, they are taken from the state once.
+        batch.persist()
+        growth_tables(batch).write.mode("overwrite").parquet(result_dir)
+        batch.unpersist()
+
+    writer = means.writeStream.outputMode("complete").foreachBatch(write).option(
+        "checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
