@@ -587,7 +587,7 @@ def song_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 #: Variants of the ablation: the dimensions each removes.
 ABLATION_VARIANTS = [("full", ()), ("no_genre", ("genre",)), ("no_genre_mode", ("genre", "mode"))]
-#: Extra settings run for the smallest variant, as in runs with each feature left out by hand.
+#: Extra settings run for the smallest variant, to see how tighter radii split it.
 ABLATION_EXTRA = [(1.7, 10), (1.6, 10), (1.2, 5)]
 
 
@@ -613,7 +613,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_clustering_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole notebook run: ingest, features fitted on all rows, a seeded 50% sample
+    """From raw songs to scored clusters: ingest, features fitted on all rows, a seeded 50% sample
     clustered by DBSCAN (2, 20), labelled results written, and scores with noise as a cluster.
 
     One summary row.
