@@ -14,6 +14,16 @@ REMEMBERED_CHUNKS = 300_000
 
 #: White space (code points 28 to 31 aren't white space to the tokenizers), then what follows up to the next.
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: A space before more white space or the end. Without one, every space starts a chunk.
+_LOOSE_SPACE = re.compile(r" (?!\S)")
+
+
+def cut(text: str) -> list[str]:
+    """The chunks of ``text`` in order."""
+    if _LOOSE_SPACE.search(text):
+        return _CHUNK.findall(text)
+    first, *others = text.split(" ")
+    return [first, *map(" ".__add__, others)]
 
 
 class ChunkMemory(dict):
@@ -28,12 +38,12 @@ class ChunkMemory(dict):
         if len(self) > REMEMBERED_CHUNKS:
             for _ in range(len(self) - REMEMBERED_CHUNKS // 2):
                 self.popitem()
-        cut = [_CHUNK.findall(t or "") for t in texts]
-        found = [list(map(self.get, chunks)) for chunks in cut]
+        chunks = [cut(t or "") for t in texts]
+        found = [list(map(self.get, own)) for own in chunks]
         missed = [i for i, parts in enumerate(found) if None in parts]
-        fresh = list({c for i in missed for c, part in zip(cut[i], found[i], strict=True) if part is None})
+        fresh = list({c for i in missed for c, part in zip(chunks[i], found[i], strict=True) if part is None})
         if fresh:
             self.update(zip(fresh, self.encode(fresh), strict=True))
             for i in missed:
-                found[i] = list(map(self.__getitem__, cut[i]))
+                found[i] = list(map(self.__getitem__, chunks[i]))
         return found

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,7 +88,7 @@ def pack_documents(docs: DataFrame, *, tokenizer: str | None = None, end_token:
 
         model = Tokenizer.from_str(definition.value)
         model.encode_special_tokens = True
-        return lambda chunks: [np.array(x.ids, "<u4").tobytes()
+        return lambda chunks: [array("I", x.ids).tobytes()
                                for x in model.encode_batch_fast(chunks, add_special_tokens=False)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
