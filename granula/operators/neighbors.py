@@ -5,9 +5,10 @@ keyed by a grid cell over a few coordinates, cells of width eps, so any pair
 within eps lies in the same or in adjacent cells. One side stays in its home
 cell, the other is copied to its own cell and to half of the adjacent ones
 (the lexicographically positive offsets), so every candidate pair meets in
-exactly one task and is measured once. Cells holding more points than
-``tile_rows`` are split into hashed blocks and joined block against block,
-which bounds the work of each task however dense one region is.
+exactly one task and is measured once. A cell that holds or is sent more points
+than ``tile_rows`` is split into hashed blocks and joined block against block,
+which bounds the work of each task however dense one region is, also that of a
+sparse cell beside it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from granula.functions.vectors import euclidean_distance_sql
 
-#: Cells with more points than this are split into blocks of about this size.
+#: Cells with more points than this on either side of the join are split into blocks of about this size.
 DEFAULT_TILE_ROWS = 5_000
 #: Hot cells are broadcast to both join sides only up to this many.
 MAX_BROADCAST_HOT_CELLS = 100_000
@@ -151,22 +152,20 @@ def epsilon_join(points: DataFrame, eps: float, *, dim: int, id_col: str = "id",
 
     hot = None
     if tile_rows and (n_rows is None or n_rows > tile_rows):
-        hot = _hot_cells(base, cells, tile_rows, spark)
+        hot = _hot_cells(base, cells, structs, tile_rows, spark)
     left = base
     keys = list(cells)
     if hot is not None:
         # Hot cells: the home side picks its block by id and is copied to every
         # block of the other side, and vice versa, so each block pair meets once.
-        left = (left.join(hot, cells, "left")
-                .withColumn("_nb", F.coalesce(F.col("_nb"), F.lit(1)))
-                .withColumn("_bl", F.pmod(F.xxhash64("_id"), F.col("_nb")))
-                .withColumn("_br", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1)))
-                .drop("_nb"))
-        right = (right.join(hot, cells, "left")
-                 .withColumn("_nb", F.coalesce(F.col("_nb"), F.lit(1)))
-                 .withColumn("_br", F.pmod(F.xxhash64("_id"), F.col("_nb")))
-                 .withColumn("_bl", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1)))
-                 .drop("_nb"))
+        def blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+            count = lambda x: F.coalesce(F.col(f"_n{x}"), F.lit(1).cast("long"))
+            return (side.join(hot, cells, "left")
+                    .withColumn(f"_b{own}", F.pmod(F.xxhash64("_id"), count(own)))
+                    .withColumn(f"_b{other}", F.explode(F.sequence(F.lit(0).cast("long"), count(other) - 1)))
+                    .drop("_nl", "_nr"))
+
+        left, right = blocks(left, "l", "r"), blocks(right, "r", "l")
         keys += ["_bl", "_br"]
 
     # Explicit hash partitioning on the join keys: the input is small next to
@@ -205,10 +204,19 @@ def join_partitions(spark) -> int:
     return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
 
 
-def _hot_cells(base: DataFrame, cells: list[str], tile_rows: int, spark) -> DataFrame | None:
-    """Cells above ``tile_rows`` points with their block counts, or None if there are none."""
-    counts = (base.groupBy(*cells).count().where(F.col("count") > tile_rows)
-              .select(*cells, F.ceil(F.col("count") / F.lit(tile_rows)).cast("long").alias("_nb")))
+def _hot_cells(base: DataFrame, cells: list[str], copies: str, tile_rows: int, spark) -> DataFrame | None:
+    """Cells with more than ``tile_rows`` points on a side of the join, or None if there are none.
+
+    ``_nl`` and ``_nr`` are the numbers of blocks for the cell's own points and for those that
+    ``copies`` (the target cells of a point, as SQL structs) sends there.
+    """
+    own = base.groupBy(*cells).agg(F.count(F.lit(1)).alias("_own"))
+    sent = (own.select("_own", F.expr(f"inline(array({copies}))"))
+            .groupBy(*cells).agg(F.sum("_own").alias("_sent")))
+    in_blocks = lambda c: F.ceil(F.col(c) / F.lit(tile_rows)).cast("long")
+    # The cell's own points are among those sent to it.
+    counts = own.join(sent, cells).where(F.col("_sent") > tile_rows).select(
+        *cells, in_blocks("_own").alias("_nl"), in_blocks("_sent").alias("_nr"))
     rows = counts.limit(MAX_BROADCAST_HOT_CELLS + 1).collect()
     if not rows:
         return None
@@ -216,7 +224,7 @@ def _hot_cells(base: DataFrame, cells: list[str], tile_rows: int, spark) -> Data
         # Too many hot cells to ship to every task: join them by key instead.
         return counts
     schema = T.StructType([T.StructField(c, T.LongType()) for c in cells]
-                          + [T.StructField("_nb", T.LongType())])
+                          + [T.StructField("_nl", T.LongType()), T.StructField("_nr", T.LongType())])
     return F.broadcast(spark.createDataFrame([tuple(r) for r in rows], schema))
 
 

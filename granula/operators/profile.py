@@ -18,6 +18,9 @@ from granula.functions.text import is_finite
 from granula.operators.tables import running_before
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -57,26 +60,57 @@ def describe(df: DataFrame, cols: Sequence[str], *, approx: bool = False,
              accuracy: int = 10_000) -> DataFrame:
     """Per column: count, mean, std (sample), min, q25, q50, q75, max of the finite values.
 
-    Exact quartiles interpolate linearly between neighbouring sorted values.
-    ``percentile`` keeps the distinct values of each column in memory, so for
-    columns with very many distinct values use ``approx=True``: quartiles then
-    come from ``percentile_approx`` with rank error about ``1 / accuracy``.
+    Quartiles interpolate linearly between neighbouring sorted values. They come from
+    the counts of distinct values and a distributed prefix sum (:func:`exact_quartiles`), so no task
+    holds a column. ``approx=True`` takes them from ``percentile_approx`` in the same
+    pass as the rest, with rank error about ``1 / accuracy``.
     """
     aggs = []
     for i, c in enumerate(cols):
         x = finite_or_null(c)
-        q = (F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy) if approx
-             else F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), q.alias(f"q{i}"), F.max(x).alias(f"hi{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        if approx:
+            aggs.append(F.percentile_approx(x, list(QUARTILES), accuracy).alias(f"q{i}"))
     wide = df.agg(*aggs)
+    quartile = lambda i, k: f"CAST(q{i}[{k}] AS DOUBLE)" if approx else "CAST(NULL AS DOUBLE)"
     rows = ", ".join(
-        f"named_struct('measure', {_sql_str(c)}, 'count', CAST(n{i} AS BIGINT), 'mean', m{i}, "
+        f"named_struct('_m', {i}, 'measure', {_sql_str(c)}, 'count', CAST(n{i} AS BIGINT), 'mean', m{i}, "
         f"'std', IF(n{i} < 2, CAST(NULL AS DOUBLE), s{i}), 'min', lo{i}, "
-        f"'q25', CAST(q{i}[0] AS DOUBLE), 'q50', CAST(q{i}[1] AS DOUBLE), 'q75', CAST(q{i}[2] AS DOUBLE), "
-        f"'max', hi{i})"
+        f"'q25', {quartile(i, 0)}, 'q50', {quartile(i, 1)}, 'q75', {quartile(i, 2)}, 'max', hi{i})"
         for i, c in enumerate(cols))
-    return wide.select(F.expr(f"inline(array({rows}))"))
+    out = wide.select(F.expr(f"inline(array({rows}))"))
+    if not approx:
+        # One row per column of the table.
+        out = out.drop("q25", "q50", "q75").join(F.broadcast(exact_quartiles(df, cols)), "_m", "left")
+    return out.select("measure", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+
+
+def exact_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Quartiles of the finite values of each column: ``_m`` (its place in ``cols``), q25, q50, q75.
+
+    A column without finite values has no row.
+    """
+    values = ", ".join(f"named_struct('_m', {i}, 'x', CAST({_finite_sql(c)} AS DOUBLE))" for i, c in enumerate(cols))
+    counts = (df.select(F.expr(f"inline(array({values}))")).where(F.col("x").isNotNull())
+              .groupBy("_m", "x").agg(F.count(F.lit(1)).alias("n")))
+    ranked = running_before(counts, ["_m"], "x", "n")
+    total = ranked.groupBy("_m").agg(F.sum("n").alias("total"))
+    placed = ranked.join(F.broadcast(total), "_m")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("before")) & (rank < F.col("before") + F.col("n")), F.col("x")))
+
+    place = lambda q: (F.col("total") - 1) * F.lit(q)
+    found = placed.groupBy("_m", "total").agg(
+        *[at(F.floor(place(q))).alias(f"lo{k}") for k, q in enumerate(QUARTILES)],
+        *[at(F.ceil(place(q))).alias(f"hi{k}") for k, q in enumerate(QUARTILES)])
+
+    def between(k: int, q: float) -> Column:
+        lo, hi, part = F.col(f"lo{k}"), F.col(f"hi{k}"), place(q) - F.floor(place(q))
+        return F.when(lo == hi, lo).otherwise((1 - part) * lo + part * hi)
+
+    return found.select("_m", *[between(k, q).alias(f"q{int(100 * q)}") for k, q in enumerate(QUARTILES)])
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 50) -> DataFrame:

@@ -9,9 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from granula.plans.songs import CLEAN_COLUMNS, GENRES, MEASURES, SONG_SCHEMA, _catalog_counts
 from granula.functions.text import parse_double
 
-#: Bits of a streamed row id: micro-batch, partition within it, row within the partition.
-_BATCH_BITS, _PART_BITS, _ROW_BITS = 21, 14, 28
-
 
 def read_song_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw song files landing in ``source_dir`` as a stream, all text."""
@@ -21,15 +18,23 @@ def read_song_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     return reader.parquet(source_dir)
 
 
-def _streamed_id(batch_id: int) -> F.Column:
-    """Unique across micro-batches: batch, partition and row bits of a 63-bit id."""
-    mid = F.monotonically_increasing_id()
-    part = F.shiftright(mid, 33)
-    row = mid.bitwiseAND(F.lit((1 << 33) - 1))
-    checked = F.when((part < (1 << _PART_BITS)) & (row < (1 << _ROW_BITS)),
-                     F.shiftleft(F.lit(batch_id).cast("long"), _PART_BITS + _ROW_BITS)
-                     + F.shiftleft(part, _ROW_BITS) + row)
-    return F.coalesce(checked, F.raise_error(F.lit("micro-batch too large for streamed row ids")).cast("long"))
+def _with_ids(rows: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """``rows`` with consecutive ids from ``first`` on, and the next free id.
+
+    Each partition's ids start after those of the partitions before it. Only the number of
+    rows in each partition reaches the driver.
+    """
+    part_bits = 33  # monotonically_increasing_id holds the row in the lower 33 bits
+    sizes = sorted(rows.groupBy(F.spark_partition_id().alias("p")).count().collect())
+    starts = []
+    for part, count in sizes:
+        starts.append((part, first))
+        first += count
+    numbered = rows.withColumn("_place", F.monotonically_increasing_id())
+    table = F.broadcast(rows.sparkSession.createDataFrame(starts, "_p long, _start long"))
+    row = F.col("_place").bitwiseAND(F.lit((1 << part_bits) - 1))
+    return (numbered.join(table, F.shiftright("_place", part_bits) == F.col("_p"))
+            .withColumn("id", F.col("_start") + row).drop("_place", "_p", "_start")), first
 
 
 def start_song_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
@@ -39,22 +44,25 @@ def start_song_ingest(spark: SparkSession, source_dir: str, table_dir: str, chec
     Each micro-batch writes its rows to ``table_dir/data/batch_id=<n>`` and its
     counts of read, kept and dropped rows to ``table_dir/chunks/batch_id=<n>``,
     replacing the folder if the batch is replayed after a restart, so every
-    row lands exactly once.
+    row lands exactly once. The counts carry the next free row id, from which the
+    following micro-batch goes on.
     """
     listed = F.col("playlist_genre").isin(GENRES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id >= (1 << _BATCH_BITS):
-            raise RuntimeError("too many micro-batches for streamed row ids")
-        tagged = batch.withColumn("_keep", listed)
-        clean = tagged.where("_keep").select(
-            _streamed_id(batch_id).alias("id"), *[parse_double(c).alias(c) for c in MEASURES],
-            "playlist_genre", "playlist_subgenre", "track_album_release_date")
-        clean.write.mode("overwrite").parquet(f"{table_dir}/data/batch_id={batch_id}")
-        counts = tagged.agg(F.count(F.lit(1)).alias("n_read"), F.count_if("_keep").alias("n_kept"))
+        session = batch.sparkSession
+        first = session.read.parquet(f"{table_dir}/chunks/batch_id={batch_id - 1}").first()["next_id"] if batch_id else 0
+        # Kept, so that ids are given out over the same partitions that were counted.
+        batch = batch.persist()
+        clean, next_id = _with_ids(batch.where(listed), first)
+        clean.select("id", *[parse_double(c).alias(c) for c in MEASURES], "playlist_genre", "playlist_subgenre",
+                     "track_album_release_date").write.mode("overwrite").parquet(f"{table_dir}/data/batch_id={batch_id}")
+        counts = batch.agg(F.count(F.lit(1)).alias("n_read"), F.count_if(listed).alias("n_kept"))
         counts.select(F.lit(batch_id).cast("long").alias("batch"), "n_read", "n_kept",
-                      (F.col("n_read") - F.col("n_kept")).alias("n_dropped")).write.mode(
+                      (F.col("n_read") - F.col("n_kept")).alias("n_dropped"),
+                      F.lit(next_id).cast("long").alias("next_id")).write.mode(
             "overwrite").parquet(f"{table_dir}/chunks/batch_id={batch_id}")
+        batch.unpersist()
 
     stream = read_song_stream(spark, source_dir, files_per_batch)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
