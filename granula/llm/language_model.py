@@ -1,15 +1,13 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-The model interpolates word probabilities with those of word pairs. Pairs are counted
-over classes: the most frequent words are classes of their own, all other words share
-one. Each pair's count is rounded to a level, the logarithm of the count, and the filter
-holds the pair once for each level up to its own. A worker reads a count back by probing
-for level 1, 2 and so on until a probe fails.
+The model interpolates word probabilities with those of word pairs, and every pair of
+neighbouring words in the training texts counts. Each pair's count is rounded to a level, the
+logarithm of the count, and the filter holds the pair once for each level up to its own. A
+worker reads a count back by probing for level 1, 2 and so on until a probe fails.
 
 The filter is built in slices, each by the task that owns its pairs, and has at most
-``FILTER_BITS`` bits. If the pairs of a corpus need more, the rarest counts are left out
-of the filter and such pairs fall back on the word probabilities. Word counts are exact at
-any size: those of frequent words are broadcast, the rest are joined.
+``FILTER_BITS`` bits. Word counts are exact at any size: those of frequent words are broadcast,
+the rest are joined, and so are the exact counts of pairs with such a word.
 """
 
 from __future__ import annotations
@@ -30,13 +28,13 @@ from granula.operators.state import materialize
 
 #: Most words whose counts are broadcast (16 bytes each).
 FREQUENT_WORDS = 1 << 19
-#: Most words with a class of their own.
-CLASSES = 1 << 12
 #: Most bits of the filter, and bits for each entry.
 FILTER_BITS = 1 << 28
 ENTRY_BITS = 10
 PROBES = 5
 SLICES = 64
+#: Largest weight of the pair probabilities.
+MOST_WEIGHT = 0.95
 
 _END = xxhash.xxh3_64_intdigest(b" ")
 _BATCH_TOKENS = 2_000_000
@@ -104,29 +102,37 @@ def _top(counts: DataFrame, most: int) -> pd.DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Frequent words (sorted hashes) with their counts and classes."""
+    """Frequent words (sorted hashes) with their counts."""
 
     hashes: np.ndarray
     times: np.ndarray
-    classes: np.ndarray
-    others: int
 
     def describe(self, hashes: np.ndarray) -> np.ndarray:
-        """Rows of hash, count (0: not a frequent word) and class."""
+        """Rows of hash, count and group: 1 + log2 of the count. Both are 0 if the word is not a frequent one."""
         out = np.zeros((len(hashes), 3), np.int64)
-        out[:, 0], out[:, 2] = hashes.view(np.int64), self.others
+        out[:, 0] = hashes.view(np.int64)
         if len(self.hashes):
             at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             hit = self.hashes[at] == hashes
-            out[hit, 1], out[hit, 2] = self.times[at[hit]], self.classes[at[hit]]
+            out[hit, 1] = self.times[at[hit]]
+            out[hit, 2] = np.frexp(out[hit, 1])[1]
         return out
 
 
-def _pairs(classes: np.ndarray, sizes: np.ndarray, others: int) -> np.ndarray:
-    """Each token's class with that of the token before; before the first comes the end of a text."""
-    before = np.roll(classes, 1)
-    before[np.cumsum(sizes) - sizes] = classes[np.cumsum(sizes) - 1]
-    return before * (others + 1) + classes
+def _before(sizes: np.ndarray) -> np.ndarray:
+    """Place of the token before each token; before the first comes the end of the same text."""
+    ends = np.cumsum(sizes)
+    before = np.arange(-1, ends[-1] - 1)
+    before[ends - sizes] = ends - 1
+    return before
+
+
+def _pairs(known: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Key of each token with the one before: 56 bits of hash, 6 for the first word's group, 1 if either word is rare."""
+    before = known[_before(sizes)]
+    mixed = scramble(before[:, 0].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + known[:, 0].astype(np.uint64))
+    rare = (before[:, 2] == 0) | (known[:, 2] == 0)
+    return (mixed >> np.uint64(8)).astype(np.int64) << 7 | before[:, 2] << 1 | rare
 
 
 @dataclass(frozen=True)
@@ -136,10 +142,9 @@ class LanguageModel:
     vocabulary: Vocabulary
     tokens: int
     distinct: int
-    class_times: np.ndarray
     bits: np.ndarray
     level_times: np.ndarray
-    pair_weight: np.ndarray
+    weights: np.ndarray
 
     def pair_times(self, pairs: np.ndarray) -> np.ndarray:
         """Count of each pair as far as the filter tells: probe level after level until one fails."""
@@ -153,25 +158,20 @@ class LanguageModel:
             level[alive] = probe
         return self.level_times[level]
 
-    def gain(self, pairs: np.ndarray) -> np.ndarray:
-        """log10 of what the word before changes in each token's probability."""
-        if not self.tokens:
-            return np.zeros(len(pairs))
-        distinct, back = np.unique(pairs, return_inverse=True)
-        before, after = np.divmod(distinct, self.vocabulary.others + 1)
-        history = np.maximum(self.class_times[before], 1)
-        ratio = self.pair_times(distinct) / history / (np.maximum(self.class_times[after], 1) / self.tokens)
-        weight = self.pair_weight[np.log2(history).astype(np.int64)]
-        return np.log10(weight * ratio + 1 - weight)[back]
+    def factors(self, known: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """What each pair's count is multiplied with in :func:`score_texts`, a rare word's count left out."""
+        before = known[_before(sizes)]
+        odds = self.weights / (1 - self.weights)
+        return odds[before[:, 2]] / np.maximum(before[:, 1], 1) * (self.tokens + self.distinct + 1) / (known[:, 1] + 1)
 
 
 def _positions(pairs: np.ndarray, level: np.ndarray | int, bits: int) -> np.ndarray:
-    """Bits of a pair at a level, one row for each probe. A pair's bits lie in the slice ``pair % SLICES``."""
+    """Bits of a pair at a level, one row for each probe. A pair's bits lie in the slice that its upper bits name."""
     size = bits // SLICES
     first = scramble(pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1) * np.asarray(level, np.uint64))
     second = scramble(first) | np.uint64(1)
     probe = np.arange(PROBES, dtype=np.uint64)[:, None]
-    return ((first + probe * second) >> np.uint64(20)).astype(np.int64) % size + pairs % SLICES * size
+    return ((first + probe * second) >> np.uint64(20)).astype(np.int64) % size + (pairs >> 57) * size
 
 
 def _build_filter(levels: DataFrame, bits: int) -> np.ndarray:
@@ -180,52 +180,43 @@ def _build_filter(levels: DataFrame, bits: int) -> np.ndarray:
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         pairs, top = rows["pair"].to_numpy(), rows["level"].to_numpy()
-        mine = int(pairs[0] % SLICES)
+        mine = int(pairs[0] >> 57)
         slice_ = np.zeros(size, bool)
         for level in range(1, top.max() + 1):
             slice_[_positions(pairs[top >= level], level, bits).ravel() - mine * size] = True
         return pd.DataFrame({"slice": [mine], "bits": [np.packbits(slice_, bitorder="little").tobytes()]})
 
-    found = levels.groupBy((F.col("pair") % SLICES).alias("slice")).applyInPandas(build, "slice int, bits binary").toPandas()
+    found = levels.groupBy(F.shiftright("pair", 57).alias("slice")).applyInPandas(build, "slice int, bits binary").toPandas()
     out = np.zeros((SLICES, size // 8), np.uint8)
     for at, own in zip(found["slice"], found["bits"], strict=True):
         out[at] = np.frombuffer(own, np.uint8)
     return out.ravel()
 
 
-def _pair_weights(pairs: DataFrame, class_times: np.ndarray, tokens: int, others: int) -> np.ndarray:
-    """Weight of the pair probabilities, for each log2 of the history's count.
+def _weights(sizes: pd.DataFrame) -> np.ndarray:
+    """Weight of the pair probabilities for each group of first words.
 
-    Each training token is predicted from the counts without itself. The ratios of the two
-    predictions are gathered in a histogram, on which expectation-maximisation finds the weights.
+    It is the share of the group's tokens whose pair occurs more than once, so what remains
+    is the chance that the next pair is a new one.
     """
-    times = F.lit(class_times.tolist())
-    before = F.element_at(times, (F.floor(F.col("pair") / (others + 1)) + 1).cast("int"))
-    after = F.element_at(times, (F.col("pair") % (others + 1) + 1).cast("int"))
-    ratio = (F.col("times") - 1) / F.greatest(before - 1, F.lit(1)) / (F.greatest(after - 1, F.lit(1)) / tokens)
-    found = pairs.select("times", F.floor(F.log2(before)).cast("int").alias("size"), ratio.alias("ratio"))
-    found = (found.groupBy("size", F.when(F.col("ratio") > 0, F.round(4 * F.log2("ratio"))).alias("bin"))
-             .agg(F.sum("times").alias("times")).toPandas())
     weights = np.zeros(64)
-    for size, rows in found.groupby("size"):
-        value = np.where(rows["bin"].isna(), 0, 2.0 ** (rows["bin"].fillna(0) / 4))
-        weight = 0.5
-        for _ in range(60):
-            weight = np.average(weight * value / (weight * value + 1 - weight), weights=rows["times"])
-        weights[int(size)] = min(weight, 0.95)
+    for group, rows in sizes.groupby(sizes["kind"] // 2):
+        weights[group] = min(1 - rows["pairs"][rows["level"] == 1].sum() / rows["times"].sum(), MOST_WEIGHT)
     return weights
 
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """The broadcast part of the model, and the table of all exact word counts ``(word, times)``."""
+    """The broadcast part of the model, all exact word counts ``(word, times)``, and ``(pair, times)`` of the
+    pairs that the filter doesn't hold."""
 
     shared: LanguageModel
     counts: DataFrame
+    pairs: DataFrame
 
 
 def train(texts: DataFrame, *, text_col: str = "text", frequent_words: int = FREQUENT_WORDS,
-          classes: int = CLASSES, filter_bits: int = FILTER_BITS) -> TrainedModel:
+          filter_bits: int = FILTER_BITS) -> TrainedModel:
     """Count words and pairs over all rows of ``texts``; a null text counts as empty."""
     texts = texts.select(F.col(text_col).alias("text"))
     hashed = Words(lambda hashes: hashes)
@@ -233,31 +224,30 @@ def train(texts: DataFrame, *, text_col: str = "text", frequent_words: int = FRE
                          .groupBy("word").agg(F.sum("times").alias("times")), "word-counts")
     total = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
     top = _top(counts, frequent_words)
-    others = min(classes, len(top))
-    order = np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))
-    vocabulary = Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64)[order], top["times"].to_numpy(np.int64)[order],
-                            np.minimum(np.arange(len(top)), others)[order], others)
-    class_times = np.append(top["times"].to_numpy(np.int64)[:others], total[0] - top["times"][:others].sum())
+    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    vocabulary = Vocabulary(hashes[order], top["times"].to_numpy(np.int64)[order])
 
     spread = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    words = Words(lambda hashes: spread.value.describe(hashes)[:, 2])
-    pairs = materialize(
-        texts.mapInArrow(_tally(lambda x: _pairs(*words.look_up(x), others), "pair"), "pair long, times long")
-        .groupBy("pair").agg(F.sum("times").alias("times")), "pair-counts")
+    words = Words(lambda hashes: spread.value.describe(hashes))
+    pairs = materialize(texts.mapInArrow(_tally(lambda x: _pairs(*words.look_up(x)), "pair"), "pair long, times long")
+                        .groupBy("pair").agg(F.sum("times").alias("times")), "pair-counts")
     levels = pairs.withColumn("level", F.floor(F.log2("times")).cast("int") + 1)
-    sizes = levels.groupBy("level").agg(F.count(F.lit(1)).alias("pairs"), F.avg("times").alias("times")).toPandas().sort_values("level")
+    sizes = levels.groupBy(F.col("pair").bitwiseAND(F.lit(127)).alias("kind"), "level").agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum("times").alias("times")).toPandas()
+    common = sizes[sizes["kind"] % 2 == 0].groupby("level")[["pairs", "times"]].sum()
     least = 1
-    entries = lambda: int((sizes["pairs"] * sizes["level"])[sizes["level"] >= least].sum())
+    entries = lambda: int((common["pairs"] * common.index)[common.index >= least].sum())
     while entries() * ENTRY_BITS > filter_bits:
         least += 1
-    bits = min(filter_bits, max(SLICES * 64, 1 << (entries() * ENTRY_BITS).bit_length()))
-    level_times = np.zeros(int(sizes["level"].max() if len(sizes) else 0) + 1)
-    level_times[sizes["level"].to_numpy(int)] = sizes["times"]
+    bits = max(SLICES * 64, min(filter_bits, 1 << (entries() * ENTRY_BITS).bit_length()))
+    level_times = np.zeros(int(common.index.max() if len(common) else 0) + 1)
+    level_times[common.index.to_numpy(int)] = common["times"] / common["pairs"]
     level_times[:least] = 0
+    rare = F.col("pair").bitwiseAND(F.lit(1)) == 1
     return TrainedModel(LanguageModel(
-        vocabulary, int(total[0]), int(total[1]), class_times,
-        _build_filter(levels.where(F.col("level") >= least), bits), level_times,
-        _pair_weights(pairs, class_times, int(total[0]), others)), counts)
+        vocabulary, int(total[0]), int(total[1]), _build_filter(levels.where(~rare & (F.col("level") >= least)), bits),
+        level_times, _weights(sizes)), counts, pairs.where(rare))
 
 
 def score_texts(docs: DataFrame, model: TrainedModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -266,9 +256,12 @@ def score_texts(docs: DataFrame, model: TrainedModel, *, id_col: str = "doc_id",
     Tokens are the words, A-Z lower-cased, and the end of the text; a null text has the end
     alone. ``base_score`` sums log10((c + 1) / (N + V + 1)) over them: c is the token's count, N
     that of all and V that of distinct training tokens. ``score`` is the model's log10
-    probability of the text. ``n_known`` tokens occur in the training texts. Words are told
-    apart by 64-bit hashes.
+    probability of the text: with p from ``base_score``, a token that follows a word of count h
+    in a pair of count b has the probability w * b / h + (1 - w) * p, where the weight w depends on h.
+    ``n_known`` tokens occur in the training texts. Words are told apart by 64-bit hashes, pairs by 56-bit ones.
     """
+    # log10(w * b / h + (1 - w) * p) = log10(p) + log10(1 - w) + log10(1 + b * factor), so word counts,
+    # weights and pair counts can be added up in different places.
     shared = docs.sparkSession.sparkContext.broadcast(model.shared)
     words = Words(lambda hashes: shared.value.vocabulary.describe(hashes))
 
@@ -277,24 +270,44 @@ def score_texts(docs: DataFrame, model: TrainedModel, *, id_col: str = "doc_id",
         for batch in portions(batches):
             known, sizes = words.look_up(batch.column("text").cast(pa.binary()).to_pylist())
             starts = np.cumsum(sizes) - sizes
-            rare = known[:, 1] == 0
-            ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, starts, dtype=np.int32))]).astype(np.int32)
+            ends = lambda chosen: np.concatenate([[0], np.cumsum(np.add.reduceat(chosen, starts, dtype=np.int32))]).astype(np.int32)
+            rare = known[:, 2] == 0
+            # Rare words are numbered from 1 on in each text; 0 stands for a frequent word.
+            place = np.where(rare, np.cumsum(rare) - np.repeat(ends(rare)[:-1], sizes), 0).astype(np.int32)
+            pairs, factors = _pairs(known, sizes), own.factors(known, sizes)
+            part = pairs & 1 == 1
+            times = np.zeros(len(pairs))
+            times[~part] = own.pair_times(pairs[~part])
+            part &= factors > 0
+            gain = np.log10(1 - own.weights[known[:, 2]]) * ~rare + np.log10(1 + times * factors)
             yield pa.RecordBatch.from_pydict({
                 "row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_tokens": sizes,
                 "known": np.add.reduceat(~rare, starts, dtype=np.int64),
                 "base": np.add.reduceat(np.log10(known[:, 1] + 1), starts),
-                "gain": np.add.reduceat(own.gain(_pairs(known[:, 2], sizes, own.vocabulary.others)), starts),
-                "rare": pa.ListArray.from_arrays(ends, known[rare, 0])})
+                "gain": np.add.reduceat(gain, starts),
+                "rare": pa.ListArray.from_arrays(ends(rare), known[rare, 0]),
+                "part": pa.ListArray.from_arrays(ends(part), pa.StructArray.from_arrays(
+                    [pairs[part], factors[part], place[_before(sizes)][part], place[part]], ["pair", "factor", "first", "second"]))})
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).alias("text"))
-    rows = materialize(rows.mapInArrow(run, "row long, doc_id long, n_tokens long, known long, base double, "
-                                            "gain double, rare array<long>"), "scored-texts")
-    rare = (rows.select(F.col("row").alias("of"), F.explode("rare").alias("word")).join(model.counts, "word")
-            .groupBy("of").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("times") + 1)).alias("rest")))
+    rows = materialize(rows.mapInArrow(run, "row long, doc_id long, n_tokens long, known long, base double, gain double, "
+                                            "rare array<long>, part array<struct<pair: long, factor: double, first: int, second: int>>"),
+                       "scored-texts")
+    found = (rows.select("row", F.posexplode("rare").alias("place", "word")).join(model.counts, "word", "left")
+             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("times", F.lit(0)).alias("times")))).alias("found")))
+    times = lambda place: F.get("found.times", F.col(place) - 1)
+    rare = materialize(rows.where(F.size("rare") > 0).select("row", "part").join(found, "row"), "rare-words")
+    looked_up = rare.select("row", "found", F.inline("part")).select(
+        "row", "pair", (F.col("factor") / F.greatest(times("first"), F.lit(1)) / (F.coalesce(times("second"), F.lit(0)) + 1)).alias("factor"))
+    pairs = (looked_up.join(model.pairs, "pair").groupBy("row")
+             .agg(F.sum(F.log10(1 + F.col("times") * F.col("factor"))).alias("pair_gain")))
+    met = F.filter("found.times", lambda n: n > 0)
+    rare = rare.select("row", F.size(met).alias("more"), F.aggregate(met, F.lit(0.0), lambda s, n: s + F.log10(n + 1)).alias("rest"))
+    more = F.coalesce("more", F.lit(0))
     norm = F.log10(F.lit(float(model.shared.tokens + model.shared.distinct + 1)))
     base = F.col("base") + F.coalesce("rest", F.lit(0.0)) - F.col("n_tokens") * norm
-    return rows.join(rare, F.col("row") == F.col("of"), "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(model.shared.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("gain")).alias("score"))
+    gain = F.col("gain") + more * float(np.log10(1 - model.shared.weights[0])) + F.coalesce("pair_gain", F.lit(0.0))
+    return rows.join(rare, "row", "left").join(pairs, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("known") + more).alias("n_known"),
+        F.lit(model.shared.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + gain).alias("score"))

@@ -137,6 +137,15 @@ def test_language_model(spark, odd_docs, words, frequent):
             assert r["base_score"] == pytest.approx(base) and r["n_known"] == sum(counts[ascii(w)] > 0 for w in own)
 
 
+def test_pairs_of_all_words_count(spark):
+    # Made-up words: far more of them than any short list of frequent ones, each always before the same other.
+    training = spark.createDataFrame([(f"a{i} b{i}",) for i in range(6000)] * 2, "text string")
+    texts = spark.createDataFrame([(i, f"a{i} b{i + j}") for i in range(5990) for j in (0, 1)], "doc_id long, text string")
+    for frequent in (100_000, 5):
+        got = language_model.score_texts(texts, language_model.train(training, frequent_words=frequent))
+        assert got.groupBy("doc_id").agg((F.max("score") - F.min("score")).alias("gap")).where("gap < 1").count() < 300
+
+
 def test_url_rules(spark):
     hosts = ["a.com", "www.b.a.com", "com", "A.NET", "x.org", "acom", ""]
     urls = [None, "", "no scheme", *[f"http://{h}{p}" for h in hosts for p in ("", "/", "/en/1?q=/fr/", "/enx", "/en#x", "?/en/")]]
