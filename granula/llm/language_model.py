@@ -2,12 +2,14 @@
 
 The model interpolates word probabilities with those of word pairs, and every pair of
 neighbouring words in the training texts counts. Each pair's count is rounded to a level, the
-logarithm of the count, and the filter holds the pair once for each level up to its own. A
-worker reads a count back by probing for level 1, 2 and so on until a probe fails.
+logarithm of the count, and the filter holds the pair once for each level from its lowest up to
+the pair's own. A worker reads a count back by probing level after level until a probe fails.
 
 The filter is built in slices, each by the task that owns its pairs, and has at most
-``FILTER_BITS`` bits. Word counts are exact at any size: those of frequent words are broadcast,
-the rest are joined, and so are the exact counts of pairs with such a word.
+``FILTER_BITS`` bits. It is for pairs that repeat; if they need more bits, the rarest of them stay
+outside. A pair that the filter doesn't know is looked up in the table of exact pair counts by a
+join, so no pair is lost at any size. Word counts are exact: those of frequent words are broadcast,
+the rest are joined, and pairs with such a word are always looked up.
 """
 
 from __future__ import annotations
@@ -236,18 +238,19 @@ def train(texts: DataFrame, *, text_col: str = "text", frequent_words: int = FRE
     sizes = levels.groupBy(F.col("pair").bitwiseAND(F.lit(127)).alias("kind"), "level").agg(
         F.count(F.lit(1)).alias("pairs"), F.sum("times").alias("times")).toPandas()
     common = sizes[sizes["kind"] % 2 == 0].groupby("level")[["pairs", "times"]].sum()
-    least = 1
-    entries = lambda: int((common["pairs"] * common.index)[common.index >= least].sum())
+    least = 2
+    entries = lambda: int((common["pairs"] * (common.index - least + 1))[common.index >= least].sum())
     while entries() * ENTRY_BITS > filter_bits:
         least += 1
     bits = max(SLICES * 64, min(filter_bits, 1 << (entries() * ENTRY_BITS).bit_length()))
-    level_times = np.zeros(int(common.index.max() if len(common) else 0) + 1)
+    level_times = np.zeros(max([least, *common.index]) + 1)
     level_times[common.index.to_numpy(int)] = common["times"] / common["pairs"]
-    level_times[:least] = 0
-    rare = F.col("pair").bitwiseAND(F.lit(1)) == 1
+    level_times = np.append(0, level_times[least:])
+    held = (F.col("pair").bitwiseAND(F.lit(1)) == 0) & (F.col("level") >= least)
+    in_filter = levels.where(held).select("pair", (F.col("level") - least + 1).alias("level"))
     return TrainedModel(LanguageModel(
-        vocabulary, int(total[0]), int(total[1]), _build_filter(levels.where(~rare & (F.col("level") >= least)), bits),
-        level_times, _weights(sizes)), counts, pairs.where(rare))
+        vocabulary, int(total[0]), int(total[1]), _build_filter(in_filter, bits), level_times,
+        _weights(sizes)), counts, levels.where(~held).select("pair", "times"))
 
 
 def score_texts(docs: DataFrame, model: TrainedModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -279,6 +282,7 @@ def score_texts(docs: DataFrame, model: TrainedModel, *, id_col: str = "doc_id",
             times = np.zeros(len(pairs))
             times[~part] = own.pair_times(pairs[~part])
             part &= factors > 0
+            whole = ~part & (times == 0) & (factors > 0)
             gain = np.log10(1 - own.weights[known[:, 2]]) * ~rare + np.log10(1 + times * factors)
             yield pa.RecordBatch.from_pydict({
                 "row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_tokens": sizes,
@@ -286,13 +290,15 @@ def score_texts(docs: DataFrame, model: TrainedModel, *, id_col: str = "doc_id",
                 "base": np.add.reduceat(np.log10(known[:, 1] + 1), starts),
                 "gain": np.add.reduceat(gain, starts),
                 "rare": pa.ListArray.from_arrays(ends(rare), known[rare, 0]),
+                "whole": pa.ListArray.from_arrays(ends(whole), pa.StructArray.from_arrays(
+                    [pairs[whole], factors[whole]], ["pair", "factor"])),
                 "part": pa.ListArray.from_arrays(ends(part), pa.StructArray.from_arrays(
                     [pairs[part], factors[part], place[_before(sizes)][part], place[part]], ["pair", "factor", "first", "second"]))})
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).alias("text"))
     rows = materialize(rows.mapInArrow(run, "row long, doc_id long, n_tokens long, known long, base double, gain double, "
-                                            "rare array<long>, part array<struct<pair: long, factor: double, first: int, second: int>>"),
+                                            "rare array<long>, whole array<struct<pair: long, factor: double>>, part array<struct<pair: long, factor: double, first: int, second: int>>"),
                        "scored-texts")
     found = (rows.select("row", F.posexplode("rare").alias("place", "word")).join(model.counts, "word", "left")
              .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("times", F.lit(0)).alias("times")))).alias("found")))
@@ -300,6 +306,7 @@ def score_texts(docs: DataFrame, model: TrainedModel, *, id_col: str = "doc_id",
     rare = materialize(rows.where(F.size("rare") > 0).select("row", "part").join(found, "row"), "rare-words")
     looked_up = rare.select("row", "found", F.inline("part")).select(
         "row", "pair", (F.col("factor") / F.greatest(times("first"), F.lit(1)) / (F.coalesce(times("second"), F.lit(0)) + 1)).alias("factor"))
+    looked_up = looked_up.unionByName(rows.select("row", F.inline("whole")))
     pairs = (looked_up.join(model.pairs, "pair").groupBy("row")
              .agg(F.sum(F.log10(1 + F.col("times") * F.col("factor"))).alias("pair_gain")))
     met = F.filter("found.times", lambda n: n > 0)

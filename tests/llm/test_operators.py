@@ -146,6 +146,26 @@ def test_pairs_of_all_words_count(spark):
         assert got.groupBy("doc_id").agg((F.max("score") - F.min("score")).alias("gap")).where("gap < 1").count() < 300
 
 
+@pytest.mark.parametrize("frequent", [20, 1000])
+def test_pairs_outside_the_filter_count(spark, words, frequent):
+    rnd = random.Random(6)
+    texts = [rnd.choices(words[:40], weights=range(1, 41), k=rnd.randint(0, 40)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    model = language_model.train(docs.where("doc_id < 150"), frequent_words=frequent, filter_bits=0)
+    ends = [[*t, ""] for t in texts]
+    counts = Counter(w for t in ends[:150] for w in t)
+    pairs = Counter(p for t in ends[:150] for p in zip([t[-1], *t], t))
+    total, weights = sum(counts.values()), model.shared.weights
+    frequent_words = sum(n >= min(model.shared.vocabulary.times) for n in counts.values())
+    assert frequent_words == len(model.shared.vocabulary.times) <= frequent
+    for row in language_model.score_texts(docs, model).collect():
+        want = 0
+        for a, b in zip([ends[row["doc_id"]][-1], *ends[row["doc_id"]]], ends[row["doc_id"]]):
+            weight = weights[counts[a].bit_length() if counts[a] >= min(model.shared.vocabulary.times) else 0]
+            want += math.log10(weight * pairs[a, b] / counts[a] + (1 - weight) * (counts[b] + 1) / (total + len(counts) + 1))
+        assert row["score"] == pytest.approx(want)
+
+
 def test_url_rules(spark):
     hosts = ["a.com", "www.b.a.com", "com", "A.NET", "x.org", "acom", ""]
     urls = [None, "", "no scheme", *[f"http://{h}{p}" for h in hosts for p in ("", "/", "/en/1?q=/fr/", "/enx", "/en#x", "?/en/")]]
