@@ -7,7 +7,9 @@ the other candidates of the corpus that pass the first by mistake, the third the
 pass the second, and so on until nothing passes by mistake. Every candidate of the corpus
 then gets an exact answer: it is listed if the first filter that rejects it is an even one.
 
-There is one cascade for each verdict. All work on pages is done by column expressions.
+There is one cascade for each verdict. All work on pages is done by column expressions. Lists
+too long for that, or pages with too many keys, are joined with the candidates instead; the
+verdicts are the same.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 #: Bits for each key of a level, and probes for each key.
 KEY_BITS = 12
 PROBES = 4
-#: Most keys that a level may hold, since every level becomes part of the query.
+#: Most keys that a level may hold, since every level becomes part of the query; beyond it, keys are joined.
 MOST_KEYS = 200_000
 
 ALLOW, BLOCK = "allow", "block"
@@ -62,11 +64,11 @@ class Level:
     words: tuple[int, ...]
 
     @classmethod
-    def of(cls, keys: DataFrame, number: int) -> Level:
-        """The filter of the column ``key``; its words are set on the executors."""
+    def of(cls, keys: DataFrame, number: int, most_keys: int = MOST_KEYS) -> Level | None:
+        """The filter of the column ``key``, or None for more than ``most_keys``; its words are set on the executors."""
         count = keys.count()
-        if count > MOST_KEYS:
-            raise ValueError(f"a level of {count} keys is over the limit of {MOST_KEYS}")
+        if count > most_keys:
+            return None
         words = max(1, -(-count * KEY_BITS // 64))
         bit = keys.select(F.explode(F.array(*_bits(F.col("key"), 64 * words, number))).alias("bit"))
         rows = bit.groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(
@@ -88,13 +90,18 @@ class Cascade:
     levels: tuple[Level, ...]
 
     @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame) -> Cascade:
-        """``listed`` and ``universe`` have a column ``key``; the answer is exact for every key in either."""
+    def build(cls, listed: DataFrame, universe: DataFrame, most_keys: int = MOST_KEYS) -> Cascade | None:
+        """``listed`` and ``universe`` have a column ``key``; the answer is exact for every key in either.
+
+        None if a level would have more than ``most_keys``.
+        """
         levels: list[Level] = []
         inside = listed.select("key").distinct()
         outside = universe.select("key").join(F.broadcast(inside), "key", "left_anti")
         while not inside.isEmpty():
-            level = Level.of(inside, len(levels))
+            level = Level.of(inside, len(levels), most_keys)
+            if level is None:
+                return None
             levels.append(level)
             inside, outside = outside.where(level.passes(F.col("key"))).distinct(), inside
         return cls(tuple(levels))
@@ -116,8 +123,22 @@ class Rule:
     path: str = "/"
 
 
+def _best_by_join(keyed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``page_id, host, path, best`` from a join of every page's ``keys`` with the rules."""
+    verdicts: dict[str, str] = {}
+    for rule in rules:
+        key = rule.host.lower() + rule.path
+        verdicts[key] = max(rule.verdict, verdicts.get(key, ALLOW))
+    listed = keyed.sparkSession.createDataFrame(list(verdicts.items()), "rule string, verdict string")
+    rows = keyed.withColumn("row", F.monotonically_increasing_id()).select(
+        "row", "page_id", "host", "path", F.explode_outer("keys").alias("key"))
+    fitting = F.when(F.col("rule").isNotNull(), F.struct(F.char_length("rule").alias("size"), "rule", "verdict"))
+    return (rows.join(listed, F.col("key") == F.col("rule"), "left")
+            .groupBy("row", "page_id", "host", "path").agg(F.max(fitting).alias("best")).drop("row"))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, id_col: str = "page_id", url_col: str = "url",
-               default: str = ALLOW) -> DataFrame:
+               default: str = ALLOW, most_keys: int = MOST_KEYS) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for each row of ``pages``.
 
     The longest rule that fits wins; of a rule listed with both verdicts, ``block``. ``rule`` is its
@@ -132,12 +153,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, id_col: str = "page_i
     universe = keyed.select(F.explode("keys").alias("key"))
     listed = lambda keys: spark.range(1).select(
         F.explode(F.array(*map(F.lit, keys)).cast("array<string>")).alias("key"))
-    cascades = {verdict: Cascade.build(listed([r.host.lower() + r.path for r in rules if r.verdict == verdict]), universe)
-        for verdict in (ALLOW, BLOCK)}
-    verdict = lambda key: F.when(cascades[BLOCK].holds(key), BLOCK).when(cascades[ALLOW].holds(key), ALLOW)
-    fitting = F.filter(F.transform("keys", lambda k: F.struct(F.char_length(k).alias("size"), k.alias("rule"),
-                                                              verdict(k).alias("verdict"))),
-                       lambda x: x["verdict"].isNotNull())
-    best = F.array_max(fitting)
-    return keyed.select("page_id", "host", "path", best.alias("best")).select(
-        "page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    cascades = {}
+    for verdict in (ALLOW, BLOCK):
+        keys = [r.host.lower() + r.path for r in rules if r.verdict == verdict]
+        cascades[verdict] = Cascade.build(listed(keys), universe, most_keys) if len(keys) <= most_keys else None
+        if cascades[verdict] is None:
+            best = _best_by_join(keyed, rules)
+            break
+    else:
+        verdict = lambda key: F.when(cascades[BLOCK].holds(key), BLOCK).when(cascades[ALLOW].holds(key), ALLOW)
+        fitting = F.filter(F.transform("keys", lambda k: F.struct(F.char_length(k).alias("size"), k.alias("rule"),
+                                                                  verdict(k).alias("verdict"))),
+                           lambda x: x["verdict"].isNotNull())
+        best = keyed.select("page_id", "host", "path", F.array_max(fitting).alias("best"))
+    return best.select("page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))

@@ -166,12 +166,15 @@ def test_pairs_outside_the_filter_count(spark, words, frequent):
         assert row["score"] == pytest.approx(want)
 
 
-def test_url_rules(spark):
+@pytest.mark.parametrize("most_keys", [0, 3, 200_000])
+def test_url_rules(spark, most_keys):
     hosts = ["a.com", "www.b.a.com", "com", "A.NET", "x.org", "acom", ""]
     urls = [None, "", "no scheme", *[f"http://{h}{p}" for h in hosts for p in ("", "/", "/en/1?q=/fr/", "/enx", "/en#x", "?/en/")]]
     rules = [Rule(ALLOW, "com"), Rule(BLOCK, "a.com", "/en"), Rule(ALLOW, "b.a.com", "/en/"), Rule(BLOCK, "net", "")]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit("clash"))
-    for row in judge_urls(pages, rules).collect():
+    got = judge_urls(pages, rules, most_keys=most_keys).collect()
+    assert len(got) == len(urls)
+    for row in got:
         host, path = re.match(r"(?:.*?://([^/?#]*)([^?#]*))?", urls[row["page_id"]] or "").groups(default="")
         fits = [(len(r.host + r.path), r.host + r.path, r.verdict) for r in rules
                 if host and f".{host.lower()}".endswith(f".{r.host}") and path.startswith(r.path)]
@@ -179,6 +182,13 @@ def test_url_rules(spark):
         assert (row["rule"], row["verdict"]) == (max(fits)[1:] if fits else (None, ALLOW))
 
 
+def test_long_block_list(spark):
+    # Made-up hosts, more of them than one filter holds.
+    rules = [Rule(BLOCK, f"h{i}.org") for i in range(250_000)]
+    pages = spark.createDataFrame([(1, "http://a.h249999.org/x"), (2, "http://h250000.org/")], "page_id long, url string")
+    assert {r["page_id"]: r["verdict"] for r in judge_urls(pages, rules).collect()} == {1: BLOCK, 2: ALLOW}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns: other templates' marks, this template's own, repeated and missing values.
     rows = [(1, 0, "user", "<|end|>\n<|role|>assistant<|text|>"), (1, 1, "assistant", "<||x <"), (1, 2, "assistant", "|end|>"),
