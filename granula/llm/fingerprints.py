@@ -5,6 +5,10 @@ of ``WINDOW`` neighbouring hashes the smallest is chosen, the rightmost on a tie
 kept with its position. Two texts that share a passage of at least
 ``GRAM + WINDOW - 1`` code points therefore share a fingerprint from it, and no match
 shorter than ``GRAM`` is ever reported.
+
+In texts under ``2 * (GRAM + WINDOW - 1)`` code points the window is smaller, so that a passage of half
+the text's length is enough, if it has ``GRAM`` code points. A smaller window chooses all that
+a larger one does, so fingerprints of short and long texts can be compared.
 """
 
 from __future__ import annotations
@@ -38,7 +42,8 @@ def _rolling(codes: np.ndarray, length: int) -> np.ndarray:
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Chosen hashes (32 bits) and their positions, in order.
 
-    A text shorter than ``gram`` has the hash of the whole text; an empty one has none.
+    A text shorter than ``gram`` has the hash of the whole text; an empty one has none. ``window`` is the
+    largest window; a short text has a smaller one.
     """
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) + np.uint32(1)
     if not len(codes):
@@ -50,7 +55,7 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarra
     last = np.uint64(0xFFFFFFFF)
     least = hashes.astype(np.uint64) << np.uint64(32) | last - np.arange(len(hashes), dtype=np.uint64)
     width = 1
-    window = min(window, len(least))
+    window = max(1, min(window, len(codes) // 2 - gram + 1))
     while width < window:
         step = min(width, window - width)
         least = np.minimum(least[:-step], least[step:])

@@ -93,6 +93,16 @@ def test_winnowing_guarantee(words):
     assert (np.diff(positions.astype(int)) == 2).all() and len(set(hashes.tolist())) == 1
 
 
+def test_short_texts_share_fingerprints(words):
+    rnd = random.Random(3)
+    for size in range(18, 100):
+        text, other = (" ".join(rnd.choices(words, k=60))[:size] for _ in range(2))
+        edited = text[:size - size // 3] + other[:size // 3]
+        for long in ("", other * 9):
+            shared = set(winnow(text)[0].tolist()) & set(winnow(edited + long)[0].tolist())
+            assert shared or long and size - size // 3 < 43
+
+
 def test_fingerprints_of_odd_texts(odd_docs):
     got = odd_docs.select("text", fingerprint("text").alias("f")).select(
         "text", "f", likeness("f", "f").alias("same"), likeness("f", F.lit("")).alias("none")).collect()
