@@ -152,7 +152,7 @@ def epsilon_join(points: DataFrame, eps: float, *, dim: int, id_col: str = "id",
 
     hot = None
     if tile_rows and (n_rows is None or n_rows > tile_rows):
-        hot = _hot_cells(base, cells, structs, tile_rows, spark)
+        hot = _shared_counts(_hot_cells(base, cells, structs, tile_rows, spark), cells)
     left = base
     keys = list(cells)
     if hot is not None:
@@ -160,7 +160,7 @@ def epsilon_join(points: DataFrame, eps: float, *, dim: int, id_col: str = "id",
         # block of the other side, and vice versa, so each block pair meets once.
         def blocks(side: DataFrame, own: str, other: str) -> DataFrame:
             count = lambda x: F.coalesce(F.col(f"_n{x}"), F.lit(1).cast("long"))
-            return (side.join(hot, cells, "left")
+            return (_with_counts(side, hot, cells)
                     .withColumn(f"_b{own}", F.pmod(F.xxhash64("_id"), count(own)))
                     .withColumn(f"_b{other}", F.explode(F.sequence(F.lit(0).cast("long"), count(other) - 1)))
                     .drop("_nl", "_nr"))
@@ -204,8 +204,8 @@ def join_partitions(spark) -> int:
     return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
 
 
-def _hot_cells(base: DataFrame, cells: list[str], copies: str, tile_rows: int, spark) -> DataFrame | None:
-    """Cells with more than ``tile_rows`` points on a side of the join, or None if there are none.
+def _hot_cells(base: DataFrame, cells: list[str], copies: str, tile_rows: int, spark) -> DataFrame:
+    """Cells with more than ``tile_rows`` points on a side of the join.
 
     ``_nl`` and ``_nr`` are the numbers of blocks for the cell's own points and for those that
     ``copies`` (the target cells of a point, as SQL structs) sends there.
@@ -215,17 +215,28 @@ def _hot_cells(base: DataFrame, cells: list[str], copies: str, tile_rows: int, s
             .groupBy(*cells).agg(F.sum("_own").alias("_sent")))
     in_blocks = lambda c: F.ceil(F.col(c) / F.lit(tile_rows)).cast("long")
     # The cell's own points are among those sent to it.
-    counts = own.join(sent, cells).where(F.col("_sent") > tile_rows).select(
+    return own.join(sent, cells).where(F.col("_sent") > tile_rows).select(
         *cells, in_blocks("_own").alias("_nl"), in_blocks("_sent").alias("_nr"))
-    rows = counts.limit(MAX_BROADCAST_HOT_CELLS + 1).collect()
+
+
+def _shared_counts(hot: DataFrame, cells: list[str]) -> tuple[DataFrame, DataFrame | None] | None:
+    """The largest hot cells, to be sent to every task, and the others if there are more than fit; None without any."""
+    rows = hot.orderBy(F.desc("_nr"), *cells).limit(MAX_BROADCAST_HOT_CELLS + 1).collect()
     if not rows:
         return None
-    if len(rows) > MAX_BROADCAST_HOT_CELLS:
-        # Too many hot cells to ship to every task: join them by key instead.
-        return counts
-    schema = T.StructType([T.StructField(c, T.LongType()) for c in cells]
-                          + [T.StructField("_nl", T.LongType()), T.StructField("_nr", T.LongType())])
-    return F.broadcast(spark.createDataFrame([tuple(r) for r in rows], schema))
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in [*cells, "_nl", "_nr"]])
+    largest = F.broadcast(hot.sparkSession.createDataFrame([tuple(r) for r in rows[:MAX_BROADCAST_HOT_CELLS]], schema))
+    return largest, hot.join(largest, cells, "left_anti") if len(rows) > MAX_BROADCAST_HOT_CELLS else None
+
+
+def _with_counts(side: DataFrame, hot: tuple[DataFrame, DataFrame | None], cells: list[str]) -> DataFrame:
+    """``side`` with the block counts of its cells; only rows outside the largest cells meet by cell."""
+    largest, others = hot
+    found = side.join(largest, cells, "left")
+    if others is None:
+        return found
+    missing = found.where("_nr is null").drop("_nl", "_nr").join(others, cells, "left")
+    return found.where("_nr is not null").unionByName(missing)
 
 
 def neighbor_counts(pairs: DataFrame) -> DataFrame:

@@ -29,6 +29,17 @@ def test_blocks_follow_both_sides(spark):
     assert {tuple(r) for r in hot.collect()} == {(0, 9, 10), (1, 1, 10), (2, 9, 9)}
 
 
+def test_largest_cells_are_sent_to_every_task(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "MAX_BROADCAST_HOT_CELLS", 2)
+    rows = [(c,) for c, n in ((0, 900), (10, 500), (20, 300), (30, 200), (40, 5)) for _ in range(n)]
+    points = spark.createDataFrame(rows, "_c0 long")
+    hot = neighbors._hot_cells(points, ["_c0"], "named_struct('_c0', _c0, '_same', true)", 100, spark)
+    largest, others = neighbors._shared_counts(hot, ["_c0"])
+    assert {r["_c0"] for r in largest.collect()} == {0, 10} and {r["_c0"] for r in others.collect()} == {20, 30}
+    got = neighbors._with_counts(points, (largest, others), ["_c0"]).groupBy("_c0", "_nr").count().collect()
+    assert {tuple(r) for r in got} == {(0, 9, 900), (10, 5, 500), (20, 3, 300), (30, 2, 200), (40, None, 5)}
+
+
 def test_quartiles_of_many_values(spark):
     rnd = np.random.default_rng(2)
     x, few = rnd.normal(size=5001), rnd.integers(0, 3, 5001).astype(float)
