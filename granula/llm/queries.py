@@ -16,7 +16,9 @@ from granula.llm.language import identify_languages, train_language_model
 from granula.llm.near_duplicates import Similarity, near_duplicates
 from granula.llm.packing import pack_documents
 from granula.llm.quality import score_quality, train_quality_model
+from granula.llm.quality_rules import judge_texts
 from granula.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from granula.llm.whitening import fit_whitening, rounded, usable_vectors, whiten
 
 URL_RULES = (Rule(ALLOW, "com"), Rule(BLOCK, "example.com", "/en/"), Rule(ALLOW, "www.example.com", "/en/"),
              Rule(BLOCK, "net", "/es/"), Rule(BLOCK, "net", "/fr/"))
@@ -81,3 +83,27 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = train_quality_model(docs.where("not held_out").join(labels, "doc_id"))
     return score_quality(docs, model).select("doc_id", "held_out", "score",
                                              (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether it passes them all."""
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judge_texts(_documents(spark, sf_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        F.col("rejected_by").isNull().alias("kept"))
+
+
+def embedding_components(spark: SparkSession, sf_dir: str, most: int = 4) -> DataFrame:
+    """The leading whitened components of each embedding, and how far it lies from the mean.
+
+    ``deviation`` is the squared distance times the square of the number of fitted vectors, a whole number; null beyond 64 bits.
+    """
+    vectors = usable_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet")).select("vec_id", rounded("embedding").alias("x"))
+    model = fit_whitening(vectors, most=most)
+    rows, sums = F.lit(model.rows).cast("long"), F.array(*[F.lit(s).cast("long") for s in model.sums])
+    gap = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(rows, x), s))
+    deviation = F.aggregate(gap, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    placed = whiten(vectors, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return placed.select("vec_id", (F.col("at") + 1).alias("component"), rows.alias("n"), "deviation", "whitened",
+                         F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
