@@ -8,7 +8,6 @@ each pre-token is encoded for itself. Ids are decoded by the inverse mapping fro
 
 from __future__ import annotations
 
-import base64
 import hashlib
 import os
 from collections.abc import Callable, Iterator
@@ -22,11 +21,8 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as protobuf
 
 from granula.llm.chunks import ChunkMemory
-from granula.llm.packing import read_file
 from granula.llm.portions import portions
-
-#: Contractions, then letters, numbers or other signs with at most one space before, then white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from granula.llm.ranks import SPLIT_PATTERN, read_file, read_ranks
 
 
 def byte_characters() -> list[str]:
@@ -36,12 +32,6 @@ def byte_characters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
-def read_ranks(table: bytes) -> list[bytes]:
-    """Byte strings by rank, from lines of base 64 and rank."""
-    ranked = {int(rank): base64.b64decode(word) for word, rank in map(bytes.split, table.splitlines())}
-    return [ranked[i] for i in range(len(ranked))]
-
-
 def sentencepiece_model(words: list[bytes]) -> bytes:
     """A serialised SentencePiece BPE model whose ids are the ranks; the last id is the unknown piece."""
     letters = byte_characters()

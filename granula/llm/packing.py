@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granula.llm.chunks import ChunkMemory
+from granula.llm.chunks import ChunkIds
 from granula.llm.portions import portions
+from granula.llm.ranks import SPLIT_PATTERN, read_file, read_ranks
 
 SEQUENCE_TOKENS = 1024
 OPEN_SEQUENCES = 256
@@ -60,12 +62,15 @@ class BestFit:
         return sequence, self.size - space
 
 
-def read_file(path: str) -> bytes:
-    with open(path, "rb") as file:
-        return file.read()
+@lru_cache(maxsize=1)
+def chunk_ids(table: bytes, pattern: str) -> ChunkIds:
+    """The memory of a vocabulary's chunks, which a worker keeps from task to task."""
+    ranks = {word: rank for rank, word in enumerate(read_ranks(table))}
+    encode = tiktoken.Encoding("chunks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return ChunkIds(lambda chunks: map(encode, chunks))
 
 
-def pack_documents(docs: DataFrame, *, tokenizer: str | None = None, end_token: int = 2, id_col: str = "doc_id",
+def pack_documents(docs: DataFrame, *, ranks: str | None = None, pattern: str = SPLIT_PATTERN, end_token: int = 2, id_col: str = "doc_id",
                    text_col: str = "text", size: int = SEQUENCE_TOKENS, most_open: int = OPEN_SEQUENCES) -> DataFrame:
     """One row for each piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset, ids``.
 
@@ -75,31 +80,24 @@ def pack_documents(docs: DataFrame, *, tokenizer: str | None = None, end_token:
     sequence, and ``ids`` holds its ids. ``sequence_id`` is unique in the result. Rows that repeat are packed
     each for themselves. Other columns are ignored.
 
-    ``tokenizer`` is the file of a byte-level BPE tokenizer, by default ``byte_bpe_50k.json`` in
-    the folder that the environment variable ``TOKENIZER_DIR`` names.
+    ``ranks`` is the rank table of a byte-level BPE vocabulary whose pre-tokens match ``pattern``, by default
+    ``byte_bpe_50k.tiktoken`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    definition = docs.sparkSession.sparkContext.broadcast(read_file(path).decode())
+    table = docs.sparkSession.sparkContext.broadcast(
+        read_file(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
     end = np.uint32(end_token).tobytes()
 
-    def encoder():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(definition.value)
-        model.encode_special_tokens = True
-        return lambda chunks: [array("I", x.ids).tobytes()
-                               for x in model.encode_batch_fast(chunks, add_special_tokens=False)]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = ChunkMemory(encoder())
+        chunks = chunk_ids(table.value, pattern)
         bins = BestFit(size, most_open)
         first_sequence = TaskContext.get().partitionId() << 40
         for batch in portions(batches, 1024):
             pieces = []
-            for doc, parts in zip(batch.column("doc_id").to_pylist(), chunks.of(batch.column("text").to_pylist()), strict=True):
-                ids = b"".join(parts) + end
-                count = len(ids) // 4
+            found, sizes = chunks.of(batch.column("text"))
+            found, last = found.tobytes(), 0
+            for doc, own in zip(batch.column("doc_id").to_pylist(), sizes.tolist(), strict=True):
+                ids = found[last:last + 4 * own] + end
+                last, count = last + 4 * own, own + 1
                 cuts = [0, *range(count % size or size, count + 1, size)] if count > size else [0, count]
                 pieces += [(doc, n, a, b - a, ids[4 * a:4 * b]) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             # Long pieces of a batch go first and leave the gaps to short ones.
