@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Up to this width distances are written out term by term, which code
@@ -17,11 +17,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def vector_elements(c: str | Column) -> Column:
-    """An ML vector column as ``array<double>``; arrays pass through unchanged."""
+def vector_elements(df: DataFrame, vec_col: str) -> Column:
+    """A column of dense or sparse ML vectors as ``array<double>``; an array column as it is."""
     from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.linalg import VectorUDT
 
-    return vector_to_array(_col(c))
+    return vector_to_array(vec_col) if isinstance(df.schema[vec_col].dataType, VectorUDT) else F.col(vec_col)
 
 
 def squared_distance_sql(a: str, b: str, dim: int) -> str:

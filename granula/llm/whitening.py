@@ -132,7 +132,7 @@ def fit_whitening(vectors: DataFrame, *, vec_col: str = "x", most: int | None =
     width = (once.select(F.size("x")).first() or [0])[0]
     row = once.agg(F.count(F.lit(1)), *[F.sum(F.get("x", F.lit(i)).cast("decimal(20,0)")) for i in range(width)]).first()
     rows, sums = row[0], tuple(int(s) for s in row[1:])
-    _, products = centred_products(once, "x", [s / rows for s in sums])
+    _, _, products = centred_products(once, "x", [s / rows for s in sums])
     values, directions = components(products / max(rows, 1)) if width else (np.zeros(0), np.zeros((0, 0)))
     total = values.sum()
     real = values > NO_VARIANCE * max(values.max(initial=0), np.finfo(float).tiny)
@@ -140,7 +140,7 @@ def fit_whitening(vectors: DataFrame, *, vec_col: str = "x", most: int | None =
     fitted = Whitening(rows, sums, values, values / total if len(values) else values, directions / np.sqrt(values), 0.0)
     if not len(values):
         return fitted
-    _, products = centred_products(whiten(once, fitted, vec_col="x").select("whitened"), "whitened", np.zeros(len(values)))
+    _, _, products = centred_products(whiten(once, fitted, vec_col="x").select("whitened"), "whitened", np.zeros(len(values)))
     error = np.abs(products / rows - np.eye(len(values))).max()
     return replace(fitted, identity_error=float(error))
 

@@ -26,7 +26,7 @@ candidates, not by the number of pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from granula.functions.vectors import UNROLL_MAX_DIM, vector_elements
 from granula.operators.graph import ForestBuilder, connected_components
 from granula.operators.neighbors import (
     DEFAULT_TILE_ROWS,
@@ -42,6 +43,7 @@ from granula.operators.neighbors import (
     grid_plan,
     neighbor_counts,
 )
+from granula.operators.pivots import pivot_join
 from granula.operators.state import RunState
 
 MODES = ("symmetric", "forward")
@@ -112,14 +114,23 @@ def _edge_reducer(mode: str):
     return reduce
 
 
+def distance_join(points: DataFrame, eps: float, *, dim: int, carry: Sequence[str] = (), bucket_dims: list[int] | None = None,
+                  tile_rows: int | None = DEFAULT_TILE_ROWS, n_rows: int | None = None) -> DataFrame:
+    """Pairs of ``id, features`` closer than ``eps``: by grid cells, or by pivots if the vectors are so wide that a few
+    coordinates don't tell them apart."""
+    if dim > UNROLL_MAX_DIM:
+        return pivot_join(points, eps, dim=dim, carry=carry)
+    return epsilon_join(points, eps, dim=dim, carry=carry, bucket_dims=bucket_dims, tile_rows=tile_rows, n_rows=n_rows)
+
+
 def neighbor_flags(points: DataFrame, eps: float, *, dim: int, id_col: str = "id",
                    vec_col: str = "features", bucket_dims: list[int] | None = None,
                    tile_rows: int | None = DEFAULT_TILE_ROWS, n_rows: int | None = None) -> DataFrame:
     """Per point, zeros included: ``id``, ``n_neighbors`` (others within eps) and
     ``n_forward`` (those with a larger id)."""
     pts = points.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("features"))
-    pairs = epsilon_join(pts, eps, dim=dim, bucket_dims=bucket_dims, tile_rows=tile_rows,
-                         n_rows=n_rows)
+    pairs = distance_join(pts, eps, dim=dim, bucket_dims=bucket_dims, tile_rows=tile_rows,
+                          n_rows=n_rows)
     counts = neighbor_counts(pairs)
     return (pts.select("id").join(counts, "id", "left")
             .select("id", F.coalesce("n_neighbors", F.lit(0)).cast("long").alias("n_neighbors"),
@@ -180,12 +191,14 @@ class DbscanResult:
                         F.element_at("candidates", 1).alias("cluster")))
 
 
-def dbscan(points: DataFrame, eps: float, min_pts: int, *, dim: int, id_col: str = "id",
+def dbscan(points: DataFrame, eps: float, min_pts: int, *, dim: int | None = None, id_col: str = "id",
            vec_col: str = "features", mode: str = "symmetric", state_dir: str | None = None,
            bucket_dims: list[int] | None = None,
            tile_rows: int | None = DEFAULT_TILE_ROWS,
            counts: DataFrame | None = None, n_rows: int | None = None) -> DbscanResult:
-    """Cluster ``points`` (unique non-null ids, valid ``dim``-wide vectors).
+    """Cluster ``points`` (unique non-null ids, valid vectors, ``dim`` wide or as wide as the first one).
+
+    Vectors are arrays or ML vectors, dense or sparse.
 
     Validate and de-duplicate first with
     :func:`granula.operators.neighbors.valid_points`. With ``state_dir`` each
@@ -200,8 +213,9 @@ def dbscan(points: DataFrame, eps: float, min_pts: int, *, dim: int, id_col: str
     pts = state.load("points")
     if pts is None:
         pts = state.save("points", points.select(F.col(id_col).cast("long").alias("id"),
-                                                 F.col(vec_col).alias("features")))
-    if bucket_dims is None or n_rows is None:
+                                                 vector_elements(points, vec_col).alias("features")))
+    dim = dim or (pts.select(F.size("features")).first() or [1])[0]
+    if dim <= UNROLL_MAX_DIM and (bucket_dims is None or n_rows is None):
         bucket_dims, n_rows = grid_plan(pts, "features", dim, 3)
 
     flags = state.load("flags")
@@ -216,9 +230,8 @@ def dbscan(points: DataFrame, eps: float, min_pts: int, *, dim: int, id_col: str
     reduced = state.load("reduced")
     if reduced is None:
         flagged = pts.join(flags.select("id", "is_core"), "id")
-        pairs = epsilon_join(flagged, eps, dim=dim, id_col="id", vec_col="features",
-                             carry=["is_core"], bucket_dims=bucket_dims, tile_rows=tile_rows,
-                             n_rows=n_rows)
+        pairs = distance_join(flagged, eps, dim=dim, carry=["is_core"], bucket_dims=bucket_dims,
+                              tile_rows=tile_rows, n_rows=n_rows)
         useful = pairs.where(F.col("src_is_core") | F.col("dst_is_core")).select(
             "src", "dst", "src_is_core", "dst_is_core")
         reduced = state.save("reduced", useful.mapInArrow(_edge_reducer(mode), _REDUCED_SCHEMA))

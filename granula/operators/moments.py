@@ -22,29 +22,27 @@ def vectors_of(column: pa.Array, dim: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(-1, dim)
 
 
-def centred_products(df: DataFrame, vec_col: str, centre: Sequence[float]) -> tuple[int, np.ndarray]:
-    """Row count, and the sum over all rows of the outer product of ``vector - centre`` with itself.
+def centred_products(df: DataFrame, vec_col: str, centre: Sequence[float]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, and over all rows the sum of ``vector - centre`` and that of its outer product with itself.
 
-    Vectors are arrays of ``len(centre)`` numbers without nulls. With the mean as centre, the matrix
-    divided by the count is the covariance, free of cancellation. Without rows it is all zeros.
+    Vectors are arrays of ``len(centre)`` numbers without nulls. With a centre near the mean the
+    products are free of cancellation. Without rows all sums are zero.
     """
     dim, centre = len(centre), np.asarray(centre, float)
-    upper = np.triu_indices(dim)
+    upper = np.triu_indices(dim + 1)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, total = 0, np.zeros((dim, dim))
+        total = np.zeros((dim + 1, dim + 1))
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 x = vectors_of(batch.column(0).slice(start, _ROWS), dim) - centre
-                rows += len(x)
+                # With a one before each vector, the first row of the products has the count and the sums.
+                x = np.column_stack([np.ones(len(x)), x])
                 total += x.T @ x
-        # The count travels as one more cell.
-        yield pa.RecordBatch.from_pydict({"cell": np.arange(len(upper[0]) + 1), "value": np.append(total[upper], float(rows))})
-
-    sums = df.select(vec_col).mapInArrow(add_up, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
-    found = sums.toPandas().sort_values("cell")["value"].to_numpy()
-    out = np.zeros((dim, dim))
-    if not len(found):
-        return 0, out
-    out[upper] = found[:-1]
-    return int(found[-1]), out + np.triu(out, 1).T
+        yield pa.RecordBatch.from_pydict({"cell": np.arange(len(upper[0])), "value": total[upper]})
+
+    sums = df.select(vec_col).mapInArrow(add_up, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
+    total = np.zeros((dim + 1, dim + 1))
+    if len(sums):
+        total[upper] = sums.sort_values("cell")["value"]
+    return int(total[0, 0]), total[0, 1:], total[1:, 1:] + np.triu(total[1:, 1:], 1).T

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from granula.operators.state import materialize
 from granula.operators import dbscan as db
 from granula.operators import evaluate as ev
+from granula.operators.dense import crowded_dbscan
 from granula.operators.neighbors import (
     epsilon_join,
     neighbor_lists,
@@ -23,6 +24,7 @@ from granula.operators.neighbors import (
     validate_points,
     grid_plan,
 )
+from granula.operators.pivots import kth_distances
 from granula.session import output_dir, state_dir
 
 TABLE = "feature_points"
@@ -113,6 +115,15 @@ def eps_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tot.select(rows).select("r.*")
 
 
+def point_k_distance(spark: SparkSession, data_dir: str, min_pts: int = MIN_PTS) -> DataFrame:
+    """Distance of every point to its ``min_pts - 1``-th nearest other point: the radius from which on it is a core point.
+
+    Sorted, it is the curve from which to choose the radius of a clustering.
+    """
+    found = kth_distances(clean_points(spark, data_dir, keep=()), min_pts - 1, dim=DIM, id_col=ID, vec_col=VEC)
+    return found.select(F.col("id").alias(ID), "k_distance")
+
+
 def point_neighbor_lists(spark: SparkSession, data_dir: str, eps: float = EPS) -> DataFrame:
     """For each point with neighbours: the ascending neighbour ids and their number."""
     pairs = epsilon_join(clean_points(spark, data_dir, keep=()), eps, dim=DIM, id_col=ID, vec_col=VEC)
@@ -163,6 +174,22 @@ def dbscan_points(spark: SparkSession, data_dir: str, mode: str = "symmetric") -
     return _labels(res).select(ID, "cluster", "is_core", "role")
 
 
+def song_dense_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of the crowded catalog with their points, core and border points, and one row for the noise (-1).
+
+    Places where very many tracks sound alike count as one vertex, so their pairs are never measured. Invalid vectors are
+    written to ``crowded_quarantine`` with their status, the labelled points to ``crowded_labelled_points``.
+    """
+    raw = read_points(spark, data_dir, CROWDED_TABLE)
+    validate_points(raw, id_col=ID, vec_col=VEC, dim=DIM).where("status != 'ok'").write.mode("overwrite").parquet(
+        output_dir(spark, "crowded_quarantine"))
+    pts = materialize(valid_points(raw, id_col=ID, vec_col=VEC, dim=DIM, keep=(GENRE,)), "crowded_points")
+    labels = materialize(crowded_dbscan(pts, EPS, MIN_PTS, dim=DIM, id_col=ID, vec_col=VEC), "crowded_labels")
+    _write_labelled(spark, pts, labels, "crowded_labelled_points")
+    count = lambda role: F.count_if(F.col("role") == role).alias(f"n_{role}")
+    return labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_points"), count("core"), count("border"))
+
+
 def dbscan_points_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """DBSCAN with forward-only neighbour counting (a point counts larger ids only)."""
     return dbscan_points(spark, data_dir, mode="forward")

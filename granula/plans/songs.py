@@ -24,6 +24,7 @@ from granula.operators import dbscan as db
 from granula.operators import evaluate as ev
 from granula.operators import features as fe
 from granula.operators import profile as pr
+from granula.operators.pivots import nearest_within
 from granula.operators.state import materialize
 from granula.operators.tables import add_row_id, cast_columns, column_kinds, distinct_rows, head
 from granula.session import output_dir, state_dir
@@ -55,6 +56,8 @@ SONG_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in SONG_COLUM
 N_COMPONENTS = 14
 EPS = 2.0
 MIN_PTS = 20
+#: Release year from which a song counts as new.
+NEW_SINCE = 2020
 SAMPLE_FRACTION = 0.5
 SAMPLE_SEED = 123456
 PCA_TARGET = 0.8
@@ -400,6 +403,11 @@ class SongFeatures:
     pca: fe.PcaModel
     n_rows: int
 
+    def model(self, k: int = N_COMPONENTS) -> fe.FeatureModel:
+        """What new rows need to be placed among these, with all dimensions in use."""
+        return fe.FeatureModel(MEASURES, "playlist_genre", self.genres, ["release_year"], self.scaler.means, self.scaler.stds,
+                               self.pca.components[:k].tolist())
+
     def standardized(self) -> DataFrame:
         return self.rows.select("id", "playlist_genre", "playlist_subgenre",
                                 self.scaler.standardize("raw").alias("scaled"))
@@ -585,6 +593,49 @@ def song_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                        *[f"mean_{m}" for m in measures])
 
 
+def fit_song_clusters(spark: SparkSession, clean: DataFrame, model_path: str, cores_path: str) -> None:
+    """Fit the features and clusters of ``clean`` songs and save what placing other songs takes.
+
+    ``model_path`` gets the encoding, scaling and components, ``cores_path`` the core rows with their features, cluster and
+    its number of core rows.
+    """
+    fitted = fit_song_features(spark, "", clean=clean)
+    fitted.model().save(spark, model_path)
+    pts = materialize(fitted.projected(N_COMPONENTS).select("id", "features"), "song_points")
+    components = _cluster_songs(spark, pts, N_COMPONENTS, EPS, MIN_PTS, f"songs-{EPS}-{MIN_PTS}").components
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_cores"))
+    cores = pts.join(components, "id").join(sizes, "component")
+    cores.select("id", "features", F.col("component").alias("cluster"), "cluster_cores").write.mode("overwrite").parquet(cores_path)
+
+
+def place_songs(spark: SparkSession, clean: DataFrame, model_path: str, cores_path: str) -> DataFrame:
+    """``id, features, core_distance, cluster, cluster_cores`` of each usable song, from saved files and with nothing fitted.
+
+    A song joins the cluster of the nearest core row within the radius; without one it is -1, with no distance.
+    """
+    songs = fe.FeatureModel.load(spark, model_path).features(usable_rows(clean)).select("id", "features")
+    songs, cores = materialize(songs, "new_songs"), spark.read.parquet(cores_path)
+    nearest = nearest_within(songs, cores, EPS, dim=N_COMPONENTS).withColumnRenamed("distance", "core_distance")
+    placed = nearest.join(cores.select(F.col("id").alias("nearest"), "cluster", "cluster_cores"), "nearest").drop("nearest")
+    return songs.join(placed, "id", "left").select(
+        "id", "features", "core_distance", F.coalesce("cluster", F.lit(db.NOISE)).cast("long").alias("cluster"),
+        F.coalesce("cluster_cores", F.lit(0)).cast("long").alias("cluster_cores"))
+
+
+def song_new_releases(spark: SparkSession, data_dir: str, since: int = NEW_SINCE) -> DataFrame:
+    """The clusters of older songs that songs released from ``since`` on belong to.
+
+    Everything is fitted on the older songs and saved as ``song_feature_model`` and ``song_cluster_cores``; the new ones are
+    placed from those files, each for itself.
+    """
+    rows = songs_with_ids(spark, data_dir)
+    clean, new = clean_from(rows), extract_year("track_album_release_date") >= since
+    paths = output_dir(spark, "song_feature_model"), output_dir(spark, "song_cluster_cores")
+    fit_song_clusters(spark, clean.where(~new), *paths)
+    placed = place_songs(spark, clean.where(new), *paths)
+    return rows.select("id", "track_id", "playlist_id", "playlist_genre").join(placed, "id").drop("id")
+
+
 #: Variants of the ablation: the dimensions each removes.
 ABLATION_VARIANTS = [("full", ()), ("no_genre", ("genre",)), ("no_genre_mode", ("genre", "mode"))]
 #: Extra settings run for the smallest variant, to see how tighter radii split it.

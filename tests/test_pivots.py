@@ -5,9 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from brute import pair_matrix
 from granula.operators import pivots
 from granula.operators.neighbors import epsilon_join
-from tests.brute import pair_matrix
 
 
 @pytest.fixture()
