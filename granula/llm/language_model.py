@@ -6,10 +6,9 @@ logarithm of the count, and the filter holds the pair once for each level from i
 the pair's own. A worker reads a count back by probing level after level until a probe fails.
 
 The filter is built in slices, each by the task that owns its pairs, and has at most
-``FILTER_BITS`` bits. It is for pairs that repeat; if they need more bits, the rarest of them stay
-outside. A pair that the filter doesn't know is looked up in the table of exact pair counts by a
-join, so no pair is lost at any size. Word counts are exact: those of frequent words are broadcast,
-the rest are joined, and pairs with such a word are always looked up.
+``FILTER_BITS`` bits. If all pairs need more than that, the rarest stay outside; only then is a pair that
+the filter doesn't know looked up in the table of exact pair counts by a join, so no pair is lost at any size.
+Word counts are exact: those of frequent words are broadcast, the rest are joined.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from granula.operators.state import materialize
 #: Most words whose counts are broadcast (16 bytes each).
 FREQUENT_WORDS = 1 << 19
 #: Most bits of the filter, and bits for each entry.
-FILTER_BITS = 1 << 28
+FILTER_BITS = 1 << 29
 ENTRY_BITS = 10
 PROBES = 5
 SLICES = 64
@@ -147,6 +146,8 @@ class LanguageModel:
     bits: np.ndarray
     level_times: np.ndarray
     weights: np.ndarray
+    #: Whether the filter holds every pair of the training texts.
+    complete: bool
 
     def pair_times(self, pairs: np.ndarray) -> np.ndarray:
         """Count of each pair as far as the filter tells: probe level after level until one fails."""
@@ -237,8 +238,8 @@ def train(texts: DataFrame, *, text_col: str = "text", frequent_words: int = FRE
     levels = pairs.withColumn("level", F.floor(F.log2("times")).cast("int") + 1)
     sizes = levels.groupBy(F.col("pair").bitwiseAND(F.lit(127)).alias("kind"), "level").agg(
         F.count(F.lit(1)).alias("pairs"), F.sum("times").alias("times")).toPandas()
-    common = sizes[sizes["kind"] % 2 == 0].groupby("level")[["pairs", "times"]].sum()
-    least = 2
+    common = sizes.groupby("level")[["pairs", "times"]].sum()
+    least = 1
     entries = lambda: int((common["pairs"] * (common.index - least + 1))[common.index >= least].sum())
     while entries() * ENTRY_BITS > filter_bits:
         least += 1
@@ -246,11 +247,11 @@ def train(texts: DataFrame, *, text_col: str = "text", frequent_words: int = FRE
     level_times = np.zeros(max([least, *common.index]) + 1)
     level_times[common.index.to_numpy(int)] = common["times"] / common["pairs"]
     level_times = np.append(0, level_times[least:])
-    held = (F.col("pair").bitwiseAND(F.lit(1)) == 0) & (F.col("level") >= least)
+    held = F.col("level") >= least
     in_filter = levels.where(held).select("pair", (F.col("level") - least + 1).alias("level"))
     return TrainedModel(LanguageModel(
         vocabulary, int(total[0]), int(total[1]), _build_filter(in_filter, bits), level_times,
-        _weights(sizes)), counts, levels.where(~held).select("pair", "times"))
+        _weights(sizes), least == 1), counts, levels.where(~held).select("pair", "times"))
 
 
 def score_texts(docs: DataFrame, model: TrainedModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -278,12 +279,12 @@ def score_texts(docs: DataFrame, model: TrainedModel, *, id_col: str = "doc_id",
             # Rare words are numbered from 1 on in each text; 0 stands for a frequent word.
             place = np.where(rare, np.cumsum(rare) - np.repeat(ends(rare)[:-1], sizes), 0).astype(np.int32)
             pairs, factors = _pairs(known, sizes), own.factors(known, sizes)
-            part = pairs & 1 == 1
-            times = np.zeros(len(pairs))
-            times[~part] = own.pair_times(pairs[~part])
-            part &= factors > 0
-            whole = ~part & (times == 0) & (factors > 0)
-            gain = np.log10(1 - own.weights[known[:, 2]]) * ~rare + np.log10(1 + times * factors)
+            times = own.pair_times(pairs)
+            # A pair with a rare word waits for that word's count; one that the filter doesn't know for its own, if that may exist.
+            counts = (factors > 0) & ((times > 0) | (not own.complete))
+            part = counts & (pairs & 1 == 1)
+            whole = counts & ~part & (times == 0)
+            gain = np.log10(1 - own.weights[known[:, 2]]) * ~rare + np.log10(1 + np.where(part, 0, times * factors))
             yield pa.RecordBatch.from_pydict({
                 "row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_tokens": sizes,
                 "known": np.add.reduceat(~rare, starts, dtype=np.int64),
@@ -293,22 +294,24 @@ def score_texts(docs: DataFrame, model: TrainedModel, *, id_col: str = "doc_id",
                 "whole": pa.ListArray.from_arrays(ends(whole), pa.StructArray.from_arrays(
                     [pairs[whole], factors[whole]], ["pair", "factor"])),
                 "part": pa.ListArray.from_arrays(ends(part), pa.StructArray.from_arrays(
-                    [pairs[part], factors[part], place[_before(sizes)][part], place[part]], ["pair", "factor", "first", "second"]))})
+                    [pairs[part], times[part], factors[part], place[_before(sizes)][part], place[part]],
+                    ["pair", "times", "factor", "first", "second"]))})
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).alias("text"))
     rows = materialize(rows.mapInArrow(run, "row long, doc_id long, n_tokens long, known long, base double, gain double, "
-                                            "rare array<long>, whole array<struct<pair: long, factor: double>>, part array<struct<pair: long, factor: double, first: int, second: int>>"),
+                                            "rare array<long>, whole array<struct<pair: long, factor: double>>, part array<struct<pair: long, times: double, factor: double, first: int, second: int>>"),
                        "scored-texts")
     found = (rows.select("row", F.posexplode("rare").alias("place", "word")).join(model.counts, "word", "left")
              .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("times", F.lit(0)).alias("times")))).alias("found")))
     times = lambda place: F.get("found.times", F.col(place) - 1)
     rare = materialize(rows.where(F.size("rare") > 0).select("row", "part").join(found, "row"), "rare-words")
-    looked_up = rare.select("row", "found", F.inline("part")).select(
-        "row", "pair", (F.col("factor") / F.greatest(times("first"), F.lit(1)) / (F.coalesce(times("second"), F.lit(0)) + 1)).alias("factor"))
-    looked_up = looked_up.unionByName(rows.select("row", F.inline("whole")))
-    pairs = (looked_up.join(model.pairs, "pair").groupBy("row")
-             .agg(F.sum(F.log10(1 + F.col("times") * F.col("factor"))).alias("pair_gain")))
+    pairs = rare.select("row", "found", F.inline("part")).select(
+        "row", "pair", "times", (F.col("factor") / F.greatest(times("first"), F.lit(1)) / (F.coalesce(times("second"), F.lit(0)) + 1)).alias("factor"))
+    if not model.shared.complete:
+        missing = pairs.where("times = 0").drop("times").unionByName(rows.select("row", F.inline("whole")))
+        pairs = pairs.where("times > 0").unionByName(missing.join(model.pairs, "pair"))
+    pairs = pairs.groupBy("row").agg(F.sum(F.log10(1 + F.col("times") * F.col("factor"))).alias("pair_gain"))
     met = F.filter("found.times", lambda n: n > 0)
     rare = rare.select("row", F.size(met).alias("more"), F.aggregate(met, F.lit(0.0), lambda s, n: s + F.log10(n + 1)).alias("rest"))
     more = F.coalesce("more", F.lit(0))
