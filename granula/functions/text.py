@@ -47,8 +47,8 @@ def parse_double(c: str | Column) -> Column:
 
 def is_finite(c: str | Column) -> Column:
     """True for a non-null value that is neither NaN nor ±Infinity."""
-    x = _col(c)
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    # NaN counts as larger than infinity. Naming the value once matters where it is itself a long expression.
+    return F.coalesce(F.abs(_col(c)) < F.lit(float("inf")), F.lit(False))
 
 
 def extract_year(c: str | Column) -> Column:
