@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from granula.llm.names import free_name
 from granula.operators.state import materialize
 
 #: Text bytes that one table holds before further texts are spilled.
@@ -180,12 +181,13 @@ def exact_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 def drop_exact_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                       table_bytes: int = TABLE_BYTES) -> DataFrame:
     """The rows of ``docs`` that :func:`exact_copies` keeps, with all their columns."""
+    digest, kept_id, kept_digest = (free_name(docs, c) for c in ("_digest", "_kept_id", "_kept_digest"))
     groups = materialize(
         exact_copies(docs, id_col=id_col, text_col=text_col, table_bytes=table_bytes)
-        .groupBy(F.col("doc_id").alias("_kept_id"), F.unhex("text_sha256").alias("_kept_digest"))
+        .groupBy(F.col("doc_id").alias(kept_id), F.unhex("text_sha256").alias(kept_digest))
         .agg(F.count(F.lit(1)).alias("_rows"), F.max("kept").alias("_kept")).where("_kept"), "kept-texts")
-    marked = docs.withColumn("_digest", F.unhex(F.sha2(single_spaced(F.col(text_col)), 256)))
-    same = F.col("_digest").eqNullSafe(F.col("_kept_digest")) & F.col(id_col).eqNullSafe(F.col("_kept_id"))
+    marked = docs.withColumn(digest, F.unhex(F.sha2(single_spaced(F.col(text_col)), 256)))
+    same = F.col(digest).eqNullSafe(F.col(kept_digest)) & F.col(id_col).eqNullSafe(F.col(kept_id))
 
     def rows_of(kept: DataFrame) -> DataFrame:
         kept = F.broadcast(kept) if kept.count() <= BROADCAST_TEXTS else kept
@@ -194,5 +196,5 @@ def drop_exact_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     out = rows_of(groups.where("_rows = 1"))
     repeated = groups.where("_rows > 1")
     if not repeated.isEmpty():
-        out = out.unionByName(rows_of(repeated).dropDuplicates([id_col, "_digest"]))
+        out = out.unionByName(rows_of(repeated).dropDuplicates([id_col, digest]))
     return out.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granula.llm.folds import sampled
+from granula.llm.names import free_name
 from granula.llm.portions import portions
 
 #: Counters for hashed trigrams.
@@ -162,6 +163,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
                             if shares[top] > 0 else (UNKNOWN, 0.0, {}))
         return pd.DataFrame(rows, columns=["lang_pred", "score", "languages"])
 
+    judged = free_name(docs, "_judged")
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "languages")]
-    return docs.select(*[F.col(f"`{c}`") for c in kept], judge(F.col(text_col)).alias("_judged")).select(
-        *[F.col(f"`{c}`") for c in kept], "_judged.*")
+    return docs.select(*[F.col(f"`{c}`") for c in kept], judge(F.col(text_col)).alias(judged)).select(
+        *[F.col(f"`{c}`") for c in kept], f"{judged}.*")

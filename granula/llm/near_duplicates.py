@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granula.llm.names import free_name
 from granula.llm.portions import portions
 from granula.llm.shingles import WordHashes, joined, scramble, shingle_set
 from granula.operators.graph import connected_components
@@ -291,7 +292,8 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
 
     Rows that share an id stay or go together.
     """
+    kept_id = free_name(docs, "_kept_id")
     kept = near_duplicates(docs, id_col=id_col, text_col=text_col, width=width, similar=similar).where(
-        "representative").select(F.col("doc_id").alias("_kept_id")).distinct()
+        "representative").select(F.col("doc_id").alias(kept_id)).distinct()
     kept = materialize(kept, "near-kept")
-    return docs.join(_sized(kept), F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
+    return docs.join(_sized(kept), F.col(id_col).eqNullSafe(F.col(kept_id)), "left_semi")
