@@ -2,20 +2,24 @@
 value counts, group means, rankings, correlations and key cardinality.
 
 Each profile is one or two aggregate passes over the table; the wide
-single-row aggregates are turned into long tables with ``stack``/``inline``
-so nothing is collected to the driver.
+single-row aggregates are turned into long tables with ``stack``/``inline``.
+At most one matrix with a cell for each pair of columns reaches the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from granula.functions.text import is_finite
-from granula.operators.tables import running_before
+from granula.operators.moments import vectors_of
+from granula.operators.state import materialize
+from granula.operators.tables import look_up, running_before
 
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -254,42 +258,75 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                       F.when(ok, F.when(F.col("diag"), F.lit(1.0)).otherwise(corr)).alias("corr"))
 
 
+def _rank_products(centres: np.ndarray):
+    """A partition function from rows of ``(i, ranks)`` cells to sums of products of centred ranks.
+
+    ``ranks[j]`` is the rank of column ``i``'s value among the rows that have column ``j`` too. Cells ``0 .. m*m-1`` of
+    the result are the products of both columns' ranks, the following ones the squares of the first column's.
+    """
+    m = len(centres)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, m, m))
+        for batch in batches:
+            for start in range(0, batch.num_rows, 4096):
+                cells = batch.column(0).slice(start, 4096)
+                row = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
+                column, ranks = cells.flatten().flatten()
+                column = column.to_numpy()
+                x, seen = np.zeros((len(cells), m, m)), np.zeros((len(cells), 1, m))
+                x[row, column] = vectors_of(ranks, m) - centres[column]
+                seen[row, 0, column] = 1
+                x *= seen
+                total += np.einsum("rij,rji->ij", x, x), np.einsum("rij,rij->ij", x, x)
+        yield pa.RecordBatch.from_pydict({"cell": np.arange(total.size), "value": total.ravel()})
+    return add_up
+
+
 def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Spearman rank correlation of every ordered pair of columns, diagonal included.
 
     For each pair, the rows where both values are finite are ranked per
     column, ties sharing their average rank, and corr is the Pearson
-    correlation of the ranks. The work runs on the joint value-frequency
-    table of each pair: ranks come from a distributed prefix sum over the
-    distinct values, so no task ever holds a whole column, and no row ids
-    are needed.
+    correlation of the ranks. Values are compared as doubles.
+
+    Each row gives one record per column. A distributed prefix sum over the distinct values of a column
+    ranks them for all its partners at once. The ranks then return to their rows, and each partition adds up
+    one matrix of products.
     """
-    pairs, emit = _pair_items(cols)
-    clean = df.select(*[F.expr(_finite_sql(c)).alias(f"x{i}") for i, c in enumerate(cols)])
-    long = clean.select(F.expr(emit))
-    joint = long.groupBy("p", "a", "b").agg(F.count(F.lit(1)).alias("w"))
-
-    def ranks(side: str) -> DataFrame:
-        marg = joint.groupBy("p", side).agg(F.sum("w").alias("cnt"))
-        before = running_before(marg, ["p"], side, "cnt", "before")
-        return before.select("p", F.col(side), (F.col("before") + (F.col("cnt") + 1) / 2.0).alias(f"r{side}"))
-
-    ra, rb = ranks("a"), ranks("b")
-    n = joint.groupBy("p").agg(F.sum("w").alias("n"))
-    j = (joint.join(ra, ["p", "a"]).join(rb, ["p", "b"]).join(F.broadcast(n), "p")
-         .withColumn("mid", (F.col("n") + 1) / 2.0))
-    da, db = F.col("ra") - F.col("mid"), F.col("rb") - F.col("mid")
-    stats = j.groupBy("p").agg(F.first("n").alias("n"), F.sum(F.col("w") * da * db).alias("sab"),
-                               F.sum(F.col("w") * da * da).alias("saa"),
-                               F.sum(F.col("w") * db * db).alias("sbb"))
-    corr = F.when((F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0),
-                  F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sab") / F.sqrt(F.col("saa") * F.col("sbb")))))
-    names = _pair_names(df, cols, pairs)
-    per_pair = stats.select("p", "n", corr.alias("corr"))
-    out = names.join(per_pair, "p", "left")
-    return out.select("col_a", "col_b", F.coalesce("n", F.lit(0)).cast("long").alias("n_pairs"),
-                      F.when(F.col("diag") & F.col("corr").isNotNull(), F.lit(1.0))
-                      .otherwise(F.col("corr")).alias("corr"))
+    m = len(cols)
+    # Adding zero makes -0.0 and 0.0 the same value.
+    values = [(F.expr(_finite_sql(c)).cast("double") + F.lit(0.0)).alias(f"x{i}") for i, c in enumerate(cols)]
+    rows = materialize(df.select(F.monotonically_increasing_id().alias("row"), *values), "measures")
+    items = ", ".join(f"named_struct('i', {i}, 'v', x{i})" for i in range(m))
+    cells = F.expr(f"inline(filter(array({items}), e -> e.v IS NOT NULL))")
+    levels = rows.select(*[F.col(f"x{j}").isNotNull().alias(f"has{j}") for j in range(m)], cells).groupBy("i", "v").agg(
+        F.count(F.lit(1)).alias("times"), *[F.count_if(f"has{j}").alias(f"n{j}") for j in range(m)])
+    placed = running_before(levels, ["i"], "v", {f"before{j}": f"n{j}" for j in range(m)})
+    ranks = F.array(*[F.col(f"before{j}") + (F.col(f"n{j}") + 1) / 2.0 for j in range(m)])
+    placed = materialize(placed.select("i", "v", "times", *[f"n{j}" for j in range(m)], ranks.alias("ranks")), "ranks")
+
+    n = np.zeros((m, m), np.int64)
+    for r in placed.groupBy("i").agg(*[F.sum(f"n{j}") for j in range(m)]).collect():
+        n[r["i"]] = r[1:]
+    ranked = look_up(rows.select("row", cells), placed.select("i", "v", "times", "ranks"), ["i", "v"], "times")
+    whole = ranked.groupBy("row").agg(F.collect_list(F.struct("i", "ranks")).alias("cells"))
+    sums = whole.select("cells").mapInArrow(_rank_products((n + 1) / 2), "cell long, value double").groupBy("cell").agg(
+        F.sum("value").alias("value")).collect()
+    total = np.zeros(2 * m * m)
+    for r in sums:
+        total[r["cell"]] = r["value"]
+    products, squares = total.reshape(2, m, m)
+
+    def corr(i: int, j: int) -> float | None:
+        if n[i, j] < 2 or squares[i, j] == 0 or squares[j, i] == 0:
+            return None
+        # The same order for both directions gives the same double.
+        i, j = min(i, j), max(i, j)
+        return 1.0 if i == j else float(np.clip(products[i, j] / np.sqrt(squares[i, j] * squares[j, i]), -1, 1))
+
+    out = [(cols[i], cols[j], int(n[i, j]), corr(i, j)) for i in range(m) for j in range(m)]
+    return df.sparkSession.createDataFrame(out, "col_a string, col_b string, n_pairs long, corr double")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], method: str = "spearman") -> DataFrame:

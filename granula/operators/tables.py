@@ -94,11 +94,12 @@ def head(df: DataFrame, n: int, order_by: Sequence[str], position: str = "positi
     return top.select(F.row_number().over(w).cast("int").alias(position), *df.columns)
 
 
-def running_before(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], weight: str,
+def running_before(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], weight: str | dict[str, str],
                    out: str = "before") -> DataFrame:
     """Add ``out``: the sum of ``weight`` over rows with the same ``keys`` that
     come earlier in ``order`` (one or more columns, ascending). Rows must be
-    unique in ``keys + order``: pre-aggregate ties.
+    unique in ``keys + order``: pre-aggregate ties. Several sums at once are named
+    as ``{out: weight}``.
 
     A distributed prefix sum: rows are range-partitioned on ``keys + order``,
     each partition sums its own rows, and per-partition totals (one small row
@@ -106,19 +107,35 @@ def running_before(df: DataFrame, keys: Sequence[str], order: str | Sequence[str
     range partition, so no single task holds a whole group.
     """
     order = [order] if isinstance(order, str) else list(order)
+    sums = {out: weight} if isinstance(weight, str) else weight
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     # Written once: each range partitioning samples its own bounds, so totals and rows must share one.
     ranged = materialize(df.repartitionByRange(parts, *[F.col(c) for c in [*keys, *order]]).withColumn(
         "_p", F.spark_partition_id()), "ranged")
-    local_w = (Window.partitionBy("_p", *keys).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    with_local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(local_w), F.lit(0)))
-    totals = ranged.groupBy("_p", *keys).agg(F.sum(weight).alias("_tot"))
+    earlier = lambda value, window: F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = Window.partitionBy("_p", *keys).orderBy(*order)
+    with_local = ranged.select("*", *[earlier(w, within).alias(f"_local_{o}") for o, w in sums.items()])
     # One row per range partition and key: a small table.
-    off_w = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1) if keys \
-        else Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(off_w), F.lit(0))).drop("_tot")
+    totals = ranged.groupBy("_p", *keys).agg(*[F.sum(w).alias(o) for o, w in sums.items()])
+    across = Window.partitionBy(*keys).orderBy("_p") if keys else Window.orderBy("_p")
+    offsets = totals.select("_p", *keys, *[earlier(o, across).alias(f"_off_{o}") for o in sums])
     return (with_local.join(offsets, ["_p", *keys], "left")
-            .withColumn(out, F.col("_local") + F.coalesce(F.col("_off"), F.lit(0)))
-            .drop("_p", "_local", "_off"))
+            .select(*df.columns, *[(F.col(f"_local_{o}") + F.coalesce(f"_off_{o}", F.lit(0))).alias(o) for o in sums]))
+
+
+#: A key counts as frequent if it has more than one in this many rows, so there are fewer frequent keys than this.
+FREQUENT_SHARE = 1000
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], times: str) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, which has one row for each key ``on`` and in ``times`` how many ``rows`` have it.
+
+    The few frequent keys are broadcast, so their rows stay where they are; only the others are shuffled by key.
+    Both inputs are read more than once: write them first. ``times`` is not returned.
+    """
+    total = table.agg(F.sum(times)).first()[0] or 0
+    frequent = F.col(times) * FREQUENT_SHARE > total
+    hot = F.broadcast(table.where(frequent).drop(times))
+    others = rows.join(F.broadcast(hot.select(*on)), list(on), "left_anti")
+    return rows.join(hot, list(on)).unionByName(others.join(table.where(~frequent).drop(times), list(on)))

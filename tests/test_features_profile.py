@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from granula.functions.text import extract_year, parse_double
 from granula.operators import features as fe
 from granula.operators import profile as pr
+from granula.operators.tables import look_up
 from granula.sources.csv import csv_scan
 
 
@@ -73,6 +75,34 @@ def test_correlations_skip_non_finite_pairwise(spark):
     assert got[("a", "b")] is None and got[("a", "a")] is None
 
 
+def test_spearman_with_gaps_and_ties(spark):
+    rnd = np.random.default_rng(8)
+    x = np.column_stack([rnd.integers(0, 3, 3000), rnd.normal(size=3000), rnd.integers(0, 400, 3000), np.full(3000, 7)]).astype(float)
+    x[:, 2] += 100 * x[:, 1]
+    x[rnd.random(x.shape) < 0.2] = np.nan
+    x[:, 0] *= np.where(rnd.random(3000) < 0.5, -0.0, 1)
+    names = ["a", "b", "c", "d"]
+    want = pd.DataFrame(x, columns=names).corr("spearman")
+    got = pr.spearman_matrix(spark.createDataFrame(x.tolist(), names).repartition(7), names).toPandas()
+    assert len(got) == 16
+    for r in got.itertuples():
+        assert r.n_pairs == np.isfinite(x[:, [names.index(r.col_a), names.index(r.col_b)]]).all(1).sum()
+        if "d" in (r.col_a, r.col_b):
+            assert np.isnan(r.corr)
+        else:
+            assert r.corr == pytest.approx(want.loc[r.col_a, r.col_b], abs=1e-12)
+    empty = pr.spearman_matrix(spark.createDataFrame([], "a double, b double"), ["a", "b"]).collect()
+    assert [(r["n_pairs"], r["corr"]) for r in empty] == [(0, None)] * 4
+
+
+def test_look_up_of_frequent_and_rare_keys(spark):
+    rows = spark.createDataFrame([(k, i) for k in range(3000) for i in range(5000 if k == 3 else 1)], "k int, i int")
+    table = rows.groupBy("k").agg(F.count("i").alias("times")).withColumn("name", F.concat(F.lit("n"), "k"))
+    got = look_up(rows, table, ["k"], "times")
+    assert got.columns == ["k", "i", "name"]
+    assert got.count() == 7999 and got.where("name = concat('n', k)").distinct().count() == 7999
+
+
 def test_histogram_bins(spark):
     df = spark.createDataFrame([(0.0, 1.0), (5.0, 1.0), (10.0, 1.0), (float("nan"), 1.0)], "x double, c double")
     rows = pr.histogram(df, ["x", "c"], bins=5).collect()
