@@ -193,7 +193,7 @@ class DbscanResult:
 
 def dbscan(points: DataFrame, eps: float, min_pts: int, *, dim: int | None = None, id_col: str = "id",
            vec_col: str = "features", mode: str = "symmetric", state_dir: str | None = None,
-           bucket_dims: list[int] | None = None,
+           job_dir: str | None = None, bucket_dims: list[int] | None = None,
            tile_rows: int | None = DEFAULT_TILE_ROWS,
            counts: DataFrame | None = None, n_rows: int | None = None) -> DbscanResult:
     """Cluster ``points`` (unique non-null ids, valid vectors, ``dim`` wide or as wide as the first one).
@@ -203,13 +203,14 @@ def dbscan(points: DataFrame, eps: float, min_pts: int, *, dim: int | None = Non
     Validate and de-duplicate first with
     :func:`granula.operators.neighbors.valid_points`. With ``state_dir`` each
     finished stage and component round is written there and a restarted call
-    with the same folder and input resumes after it. ``counts`` may pass in
+    with the same folder and input resumes after it. ``job_dir`` does so for stopped runs only: a run
+    that ended leaves nothing behind. ``counts`` may pass in
     the neighbour counts of :func:`neighbor_flags` when several clusterings
     share one radius.
     """
     check_params(eps, min_pts, mode)
     spark = points.sparkSession
-    state = RunState.at(spark, state_dir)
+    state = RunState.resuming(spark, job_dir) if job_dir else RunState.at(spark, state_dir)
     pts = state.load("points")
     if pts is None:
         pts = state.save("points", points.select(F.col(id_col).cast("long").alias("id"),
@@ -236,6 +237,13 @@ def dbscan(points: DataFrame, eps: float, min_pts: int, *, dim: int | None = Non
             "src", "dst", "src_is_core", "dst_is_core")
         reduced = state.save("reduced", useful.mapInArrow(_edge_reducer(mode), _REDUCED_SCHEMA))
 
+    result = _clusters_of(flags, reduced, mode, state)
+    state.finish()
+    return result
+
+
+def _clusters_of(flags: DataFrame, reduced: DataFrame, mode: str, state: RunState) -> DbscanResult:
+    """The clustering that follows from core flags and the reduced pairs ``kind, a, b``."""
     components = state.load("components")
     if components is None:
         forest = reduced.where(F.col("kind") == KIND_EDGE).select(F.col("a").alias("src"),
@@ -261,6 +269,63 @@ def dbscan(points: DataFrame, eps: float, min_pts: int, *, dim: int | None = Non
                         labels=labels, mode=mode)
 
 
+def _sweep_reducer(radii: Sequence[float]):
+    """:func:`_edge_reducer` for several symmetric settings at once; rows start with the number of the setting.
+
+    Bit ``k`` of a point's ``cores`` says that it is core in setting ``k``.
+    """
+    def rows(k: int, kind: int, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"setting": pa.array(np.full(len(a), k, np.int32)), "kind": pa.array(np.full(len(a), kind, np.int8)),
+                                           "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forests = [ForestBuilder() for _ in radii]
+        for batch in batches:
+            src, dst, distance, src_cores, dst_cores = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            for k, radius in enumerate(radii):
+                near = distance < radius
+                a, b = near & (src_cores >> k & 1 == 1), near & (dst_cores >> k & 1 == 1)
+                forests[k].add(src[a & b], dst[a & b])
+                yield rows(k, KIND_BORDER, np.concatenate([dst[a & ~b], src[b & ~a]]), np.concatenate([src[a & ~b], dst[b & ~a]]))
+        for k, forest in enumerate(forests):
+            yield rows(k, KIND_EDGE, *forest.result())
+
+    return reduce
+
+
+def dbscan_sweep(points: DataFrame, settings: Sequence[tuple[float, int]], *, dim: int, id_col: str = "id",
+                 vec_col: str = "features") -> list[DbscanResult]:
+    """Symmetric clusterings of the same points for several ``(eps, min_pts)``, each equal to that of :func:`dbscan`.
+
+    All share two distance joins at the largest radius: one counts neighbours, the other finds what each setting connects.
+    At most 63 settings.
+    """
+    for eps, min_pts in settings:
+        check_params(eps, min_pts)
+    if len(settings) > 63:
+        raise ValueError(f"at most 63 settings, got {len(settings)}")
+    state = RunState.checkpointing(points.sparkSession)
+    pts = state.save("points", points.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("features")))
+    dims, n = grid_plan(pts, "features", dim, 3)
+    radii = sorted({float(eps) for eps, _ in settings}, reverse=True)
+    counts = neighbor_flags_multi(pts, radii, dim=dim, bucket_dims=dims, n_rows=n)
+    place = [radii.index(float(eps)) for eps, _ in settings]
+    core = [core_flag(F.col(f"n_{i}"), None, min_pts, "symmetric") for i, (_, min_pts) in zip(place, settings, strict=True)]
+    bits = sum((F.when(c, F.lit(1 << k)).otherwise(F.lit(0)).cast("long") for k, c in enumerate(core)), F.lit(0).cast("long"))
+    counts = state.save("counts", counts.withColumn("cores", bits))
+
+    pairs = epsilon_join(pts.join(counts.select("id", "cores"), "id"), radii[0], dim=dim, carry=["cores"], bucket_dims=dims, n_rows=n)
+    useful = pairs.where("src_cores != 0 or dst_cores != 0").select("src", "dst", "distance", "src_cores", "dst_cores")
+    reduced = state.save("reduced", useful.mapInArrow(_sweep_reducer([eps for eps, _ in settings]),
+                                                      "setting int, kind byte, a long, b long"))
+    found = []
+    for k, i in enumerate(place):
+        flags = counts.select("id", F.col(f"n_{i}").alias("n_neighbors"), F.col(f"f_{i}").alias("n_forward"),
+                              (F.col("cores").bitwiseAND(F.lit(1 << k)) != 0).alias("is_core"))
+        found.append(_clusters_of(flags, reduced.where(F.col("setting") == k).drop("setting"), "symmetric", state.scoped(f"setting-{k}")))
+    return found
+
+
 def attach_clusters(points: DataFrame, labels: DataFrame, *, id_col: str = "id") -> DataFrame:
     """Every point with its cluster; points without a label are noise (-1)."""
     lab = labels.select(F.col("id").alias(id_col), "cluster", "is_core")

@@ -1,8 +1,8 @@
 """Lineage cuts and restartable progress for multi-stage jobs.
 
 A job saves each finished stage or round through a :class:`RunState`. With a
-state folder the stage is written there as Parquet and recorded in a small
-progress table, so a restarted job reads it back instead of recomputing it.
+state folder the stage is written there as Parquet, and a restarted job reads
+back what was written whole instead of computing it again.
 Without one, stages are written as Parquet under a fresh folder inside the
 session's checkpoint folder: that still cuts the lineage, so a lost executor
 costs one stage, not the whole job. Those tables go when the application ends. (Writing the table directly takes one
@@ -14,26 +14,29 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from granula.session import checkpoint_dir
 
-_PROGRESS_SCHEMA = T.StructType([
-    T.StructField("stage", T.StringType(), False),
-    T.StructField("round", T.IntegerType(), False),
-    T.StructField("done", T.BooleanType(), False),
-])
+#: File that Spark adds to a table once all of it is written.
+_WHOLE = "_SUCCESS"
+#: File that marks the folder of a run, or the rounds of a stage, as finished.
+_FINISHED = "_FINISHED"
 
 
 class RunState:
-    """Where a job keeps its finished stages."""
+    """Where a job keeps its finished stages.
 
-    def __init__(self, spark: SparkSession, state_dir: str | None):
+    ``earlier`` names folders of stopped runs of the same job. Their stages are read, never changed, so a
+    run that only seems to have stopped is not disturbed.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str | None, earlier: tuple[str, ...] = (), passing: bool = False):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/") if state_dir else None
+        self.earlier = earlier
+        self.passing = passing or not state_dir
         self.scratch = None
         if self.state_dir is None:
             root = checkpoint_dir(spark).rstrip("/")
@@ -47,93 +50,116 @@ class RunState:
     def at(cls, spark: SparkSession, state_dir: str | None) -> RunState:
         return cls(spark, state_dir)
 
+    @classmethod
+    def resuming(cls, spark: SparkSession, job_dir: str) -> RunState:
+        """A new run in ``job_dir`` that goes on where stopped runs of the job ended.
+
+        Call :meth:`finish` at the end. A job started after that computes everything anew.
+        """
+        probe = cls(spark, job_dir)
+        runs = [f"{probe.state_dir}/{name}" for name in probe._names(probe.state_dir)]
+        stopped = tuple(run for run in runs if not probe._exists(f"{run}/{_FINISHED}"))
+        return cls(spark, f"{probe.state_dir}/{uuid.uuid4().hex}", stopped, passing=True)
+
     def scoped(self, prefix: str) -> RunState:
         """The same state with stage names under ``prefix``."""
         if self.state_dir is None:
-            child = RunState.__new__(RunState)
-            child.spark, child.state_dir = self.spark, None
+            child = RunState(self.spark, None)
             child.scratch = f"{self.scratch}/{prefix}"
             return child
-        return RunState(self.spark, f"{self.state_dir}/{prefix}")
+        return RunState(self.spark, f"{self.state_dir}/{prefix}", tuple(f"{run}/{prefix}" for run in self.earlier), self.passing)
 
-    def _scratch_write(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.scratch}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        folder, fs = self._hadoop(path)
-        fs.deleteOnExit(folder)
-        return self.spark.read.parquet(path)
+    def finish(self) -> None:
+        """Note that the job is done: its stages go when the application ends, and no later run reads them.
+
+        A state folder that the caller named is kept.
+        """
+        if self.state_dir is not None and self.passing:
+            for run in (self.state_dir, *self.earlier):
+                self._touch(f"{run}/{_FINISHED}")
+            folder, fs = self._hadoop(self.state_dir)
+            fs.deleteOnExit(folder)
 
+    # files ----------------------------------------------------------------
     def _hadoop(self, path: str):
         """The path and its file system, as the JVM sees them."""
         sc = self.spark.sparkContext
         folder = sc._jvm.org.apache.hadoop.fs.Path(path)
         return folder, folder.getFileSystem(sc._jsc.hadoopConfiguration())
 
-    def drop_round(self, stage: str, rnd: int) -> None:
-        """Delete a scratch round that this object wrote and nothing reads any more."""
-        if self.state_dir is None:
-            folder, fs = self._hadoop(f"{self.scratch}/{stage}/round={rnd:05d}")
-            fs.delete(folder, True)
+    def _exists(self, path: str) -> bool:
+        file, fs = self._hadoop(path)
+        return fs.exists(file)
 
-    # progress table -----------------------------------------------------
-    def _progress(self) -> list[tuple[str, int, bool]]:
-        if self.state_dir is None:
-            return []
-        try:
-            rows = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(
-                f"{self.state_dir}/_progress").collect()
-        except AnalysisException:
-            return []
-        return [(r["stage"], r["round"], r["done"]) for r in rows]
+    def _names(self, path: str) -> list[str]:
+        folder, fs = self._hadoop(path)
+        return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
 
-    def _record(self, stage: str, rnd: int, done: bool) -> None:
-        self.spark.createDataFrame([(stage, rnd, done)], _PROGRESS_SCHEMA).coalesce(1).write.mode(
-            "append").parquet(f"{self.state_dir}/_progress")
+    def _touch(self, path: str) -> None:
+        file, fs = self._hadoop(path)
+        fs.create(file, True).close()
+
+    def _scratch_write(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.scratch}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        folder, fs = self._hadoop(path)
+        fs.deleteOnExit(folder)
+        return self.spark.read.parquet(path)
 
-    def _path(self, stage: str, rnd: int | None = None) -> str:
-        return f"{self.state_dir}/{stage}" + ("" if rnd is None else f"/round={rnd:05d}")
+    def _found(self, name: str) -> str | None:
+        """Folder of the table ``name`` if this run or an earlier one wrote it whole."""
+        folders = [f"{run}/{name}" for run in (self.state_dir, *self.earlier)] if self.state_dir else []
+        return next((folder for folder in folders if self._exists(f"{folder}/{_WHOLE}")), None)
 
     # single stages ------------------------------------------------------
     def has(self, stage: str) -> bool:
-        return any(s == stage and r < 0 for s, r, _ in self._progress())
+        return self._found(stage) is not None
 
     def save(self, stage: str, df: DataFrame) -> DataFrame:
         """Materialise ``df`` as ``stage`` and return a DataFrame reading it back."""
         if self.state_dir is None:
             return self._scratch_write(stage, df)
-        if self.has(stage):
-            return self.spark.read.parquet(self._path(stage))
-        df.write.mode("overwrite").parquet(self._path(stage))
-        self._record(stage, -1, True)
-        return self.spark.read.parquet(self._path(stage))
+        found = self.load(stage)
+        if found is not None:
+            return found
+        df.write.mode("overwrite").parquet(f"{self.state_dir}/{stage}")
+        return self.spark.read.parquet(f"{self.state_dir}/{stage}")
 
     def load(self, stage: str) -> DataFrame | None:
-        if self.state_dir is None or not self.has(stage):
-            return None
-        return self.spark.read.parquet(self._path(stage))
+        path = self._found(stage)
+        return self.spark.read.parquet(path) if path else None
 
     # rounds ---------------------------------------------------------------
     def last_round(self, stage: str) -> tuple[int, DataFrame] | None:
-        rounds = [r for s, r, _ in self._progress() if s == stage and r >= 0]
-        if not rounds:
-            return None
-        rnd = max(rounds)
-        return rnd, self.spark.read.parquet(self._path(stage, rnd))
+        """Number and table of the latest round written whole."""
+        runs = (self.state_dir, *self.earlier) if self.state_dir else ()
+        names = {name for run in runs for name in self._names(f"{run}/{stage}") if name.startswith("round=")}
+        for name in sorted(names, reverse=True):
+            table = self.load(f"{stage}/{name}")
+            if table is not None:
+                return int(name.removeprefix("round=")), table
+        return None
 
     def save_round(self, stage: str, rnd: int, df: DataFrame) -> DataFrame:
+        name = f"{stage}/round={rnd:05d}"
         if self.state_dir is None:
-            return self._scratch_write(f"{stage}/round={rnd:05d}", df)
-        path = self._path(stage, rnd)
-        df.write.mode("overwrite").parquet(path)
-        self._record(stage, rnd, False)
-        return self.spark.read.parquet(path)
+            return self._scratch_write(name, df)
+        df.write.mode("overwrite").parquet(f"{self.state_dir}/{name}")
+        return self.spark.read.parquet(f"{self.state_dir}/{name}")
+
+    def drop_round(self, stage: str, rnd: int) -> None:
+        """Delete a round that this object wrote and nothing reads any more."""
+        if self.passing:
+            folder, fs = self._hadoop(f"{self.state_dir or self.scratch}/{stage}/round={rnd:05d}")
+            fs.delete(folder, True)
 
     def is_done(self, stage: str) -> bool:
-        return any(s == stage and r == -2 for s, r, _ in self._progress())
+        runs = (self.state_dir, *self.earlier) if self.state_dir else ()
+        return any(self._exists(f"{run}/{stage}/{_FINISHED}") for run in runs)
 
     def mark_done(self, stage: str) -> None:
         if self.state_dir is not None:
-            self._record(stage, -2, True)
+            self._touch(f"{self.state_dir}/{stage}/{_FINISHED}")
 
 
 def input_key(df: DataFrame, *params: object) -> str:

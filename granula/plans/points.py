@@ -25,7 +25,7 @@ from granula.operators.neighbors import (
     grid_plan,
 )
 from granula.operators.pivots import kth_distances
-from granula.session import output_dir, state_dir
+from granula.session import output_dir, progress_dir
 
 TABLE = "feature_points"
 #: Points of a catalog in which one region holds a large share of them.
@@ -56,8 +56,8 @@ def _cluster(spark: SparkSession, data_dir: str, eps: float = EPS, min_pts: int
              counts: DataFrame | None = None, dims=None, n_rows=None) -> db.DbscanResult:
     pts = points if points is not None else clean_points(spark, data_dir, keep=())
     return db.dbscan(pts, eps, min_pts, dim=DIM, id_col=ID, vec_col=VEC, mode=mode,
-                     state_dir=state_dir(spark, pts, mode, eps, min_pts), counts=counts, bucket_dims=dims,
-                     n_rows=n_rows)
+                     job_dir=progress_dir(spark, read_points(spark, data_dir), mode, eps, min_pts),
+                     counts=counts, bucket_dims=dims, n_rows=n_rows)
 
 
 def _labels(res: db.DbscanResult) -> DataFrame:
@@ -301,23 +301,12 @@ def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters, roles and the largest cluster for each swept (eps, min_pts).
 
-    One distance join at the largest radius gives the neighbour counts of
-    every setting; each setting then runs its own edge pass and components.
+    All settings share their distance joins.
     """
-    pts = materialize(clean_points(spark, data_dir, keep=()))
-    dims, n = grid_plan(pts, VEC, DIM, 3)
-    radii = sorted({e for e, _ in SWEEP_SETTINGS}, reverse=True)
-    multi = materialize(db.neighbor_flags_multi(pts, radii, dim=DIM, id_col=ID, vec_col=VEC,
-                                                bucket_dims=dims, n_rows=n))
-    counts_by_eps = {r: multi.select("id", F.col(f"n_{i}").alias("n_neighbors"),
-                                     F.col(f"f_{i}").alias("n_forward")) for i, r in enumerate(radii)}
-    parts = []
-    for eps, min_pts in SWEEP_SETTINGS:
-        res = _cluster(spark, data_dir, eps=eps, min_pts=min_pts, points=pts,
-                       counts=counts_by_eps[eps], dims=dims, n_rows=n)
-        summary = materialize(db.clustering_summary(res.labels))
-        parts.append(summary.select(F.lit(eps).alias("eps"), F.lit(min_pts).alias("min_pts"),
-                                    "n_clusters", "n_core", "n_border", "n_noise", "largest_cluster"))
+    found = db.dbscan_sweep(clean_points(spark, data_dir, keep=()), SWEEP_SETTINGS, dim=DIM, id_col=ID, vec_col=VEC)
+    parts = [db.clustering_summary(res.labels).select(
+        F.lit(eps).alias("eps"), F.lit(min_pts).alias("min_pts"), "n_clusters", "n_core", "n_border", "n_noise", "largest_cluster")
+        for (eps, min_pts), res in zip(SWEEP_SETTINGS, found, strict=True)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

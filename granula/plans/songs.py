@@ -27,7 +27,7 @@ from granula.operators import profile as pr
 from granula.operators.pivots import nearest_within
 from granula.operators.state import materialize
 from granula.operators.tables import add_row_id, cast_columns, column_kinds, distinct_rows, head
-from granula.session import output_dir, state_dir
+from granula.session import output_dir
 
 TABLE = "songs"
 SUBGENRES = "subgenres"
@@ -537,10 +537,8 @@ def song_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- clustering of songs --------------------------------------------------------------------
 
-def _cluster_songs(spark: SparkSession, points: DataFrame, dim: int, eps: float, min_pts: int,
-                   key: str) -> db.DbscanResult:
-    return db.dbscan(points, eps, min_pts, dim=dim, id_col="id", vec_col="features",
-                     state_dir=state_dir(spark, points, key, eps, min_pts))
+def _cluster_songs(points: DataFrame, dim: int, eps: float, min_pts: int) -> db.DbscanResult:
+    return db.dbscan(points, eps, min_pts, dim=dim, id_col="id", vec_col="features")
 
 
 def song_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,7 +546,7 @@ def song_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = songs_with_ids(spark, data_dir)
     f = fit_song_features(spark, data_dir, clean=clean_from(rows))
     pts = materialize(f.projected(N_COMPONENTS).select("id", "features"), "song_points")
-    res = _cluster_songs(spark, pts, N_COMPONENTS, EPS, MIN_PTS, f"songs-{EPS}-{MIN_PTS}")
+    res = _cluster_songs(pts, N_COMPONENTS, EPS, MIN_PTS)
     noise = res.labels.where(F.col("cluster") == db.NOISE).select("id")
     return rows.join(noise, "id", "left_semi").select(
         "track_id", "track_name", "track_artist", "playlist_id", "playlist_genre", "playlist_subgenre")
@@ -563,7 +561,7 @@ def song_cluster_subgenre_crosstab(spark: SparkSession, data_dir: str) -> DataFr
     labels = clean.select("id", "playlist_genre", "playlist_subgenre")
     f = fit_song_features(spark, data_dir, clean=clean)
     pts = materialize(f.projected(N_COMPONENTS).select("id", "features"), "song_points")
-    res = _cluster_songs(spark, pts, N_COMPONENTS, EPS, MIN_PTS, f"songs-{EPS}-{MIN_PTS}")
+    res = _cluster_songs(pts, N_COMPONENTS, EPS, MIN_PTS)
     joined = res.labels.select("id", "cluster").join(labels, "id")
     counts = joined.groupBy("cluster", "playlist_genre", "playlist_subgenre").agg(
         F.count(F.lit(1)).alias("n_rows"))
@@ -579,7 +577,7 @@ def song_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = materialize(_clean(spark, data_dir), "clean_songs")
     f = fit_song_features(spark, data_dir, clean=clean)
     pts = materialize(f.projected(N_COMPONENTS).select("id", "features"), "song_points")
-    labels = _cluster_songs(spark, pts, N_COMPONENTS, EPS, MIN_PTS, f"songs-{EPS}-{MIN_PTS}").labels
+    labels = _cluster_songs(pts, N_COMPONENTS, EPS, MIN_PTS).labels
     profiled = labels.where(F.col("is_core") | (F.col("cluster") == db.NOISE)).select("id", "cluster")
     measures = [*MEASURES, "release_year"]
     genres = usable_rows(clean).join(profiled, "id").groupBy("cluster", "playlist_genre").agg(
@@ -602,7 +600,7 @@ def fit_song_clusters(spark: SparkSession, clean: DataFrame, model_path: str, co
     fitted = fit_song_features(spark, "", clean=clean)
     fitted.model().save(spark, model_path)
     pts = materialize(fitted.projected(N_COMPONENTS).select("id", "features"), "song_points")
-    components = _cluster_songs(spark, pts, N_COMPONENTS, EPS, MIN_PTS, f"songs-{EPS}-{MIN_PTS}").components
+    components = _cluster_songs(pts, N_COMPONENTS, EPS, MIN_PTS).components
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_cores"))
     cores = pts.join(components, "id").join(sizes, "component")
     cores.select("id", "features", F.col("component").alias("cluster"), "cluster_cores").write.mode("overwrite").parquet(cores_path)
@@ -652,7 +650,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         pts = materialize(f.projected(k).select("id", "features"), "song_points")
         settings = [(EPS, MIN_PTS)] + (ABLATION_EXTRA if variant == "no_genre_mode" else [])
         for eps, min_pts in settings:
-            res = _cluster_songs(spark, pts, k, eps, min_pts, f"ablation-{variant}-{eps}-{min_pts}")
+            res = _cluster_songs(pts, k, eps, min_pts)
             s = materialize(db.clustering_summary(res.labels), "summary")
             parts.append(s.select(F.lit(variant).alias("variant"), F.lit(eps).alias("eps"),
                                   F.lit(min_pts).alias("min_pts"), "n_points", "n_clusters", "n_core",
@@ -674,8 +672,7 @@ def song_clustering_run(spark: SparkSession, data_dir: str) -> DataFrame:
     f = fit_song_features(spark, data_dir, clean=clean)
     projected = f.projected(N_COMPONENTS)
     sample = materialize(ev.keyed_sample(projected, "id", SAMPLE_FRACTION, SAMPLE_SEED), "song_sample")
-    res = _cluster_songs(spark, sample.select("id", "features"), N_COMPONENTS, EPS, MIN_PTS,
-                         f"songrun-{EPS}-{MIN_PTS}")
+    res = _cluster_songs(sample.select("id", "features"), N_COMPONENTS, EPS, MIN_PTS)
     labelled = db.attach_clusters(sample, res.labels, id_col="id")
     path = output_dir(spark, "song_clustering_results")
     labelled.write.mode("overwrite").parquet(path)

@@ -67,20 +67,21 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
-#: Spark conf key naming a folder where multi-stage jobs keep restartable progress.
+#: Spark conf key naming the folder where multi-stage jobs keep their progress.
 STATE_DIR_CONF = "spark.granula.state.dir"
 
 
-def state_dir(spark: SparkSession, df: DataFrame, *params: object) -> str | None:
-    """Progress folder for a job over ``df`` when ``spark.granula.state.dir`` is set, else None.
+def progress_dir(spark: SparkSession, source: DataFrame, *params: object) -> str:
+    """Folder in which the runs of a job over the ``source`` table keep their progress.
 
-    With a progress folder a stopped job resumes from its last finished stage;
-    without one its stages are checkpointed and a restart recomputes them.
-    Each input (by path, size and time of its files) and each set of parameters has its own.
+    It lies under ``spark.granula.state.dir``, else beside the checkpoints of all applications, so a job started
+    anew finds what a stopped one had finished. Each input (by path, size and time of its files) and each set of
+    parameters has its own.
     """
-    root = spark.conf.get(STATE_DIR_CONF, None)
-    if not root:
-        return None
     from granula.operators.state import input_key
 
-    return root.rstrip("/") + "/" + input_key(df, *params)
+    root = spark.conf.get(STATE_DIR_CONF, None)
+    if not root:
+        # Spark gives each application a folder of its own inside the configured one.
+        root = checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/granula-progress"
+    return root.rstrip("/") + "/" + input_key(source, *params)

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from granula.operators import dbscan, graph
 from granula.operators.evaluate import silhouette, silhouette_sampled
+from granula.operators.state import RunState
 from granula.operators.tables import running_before
 from granula.plans import points, runs
 from granula.sources.runlog import RunLog
@@ -32,6 +34,50 @@ def test_progress_belongs_to_its_input(spark, data_root, scratch):
     assert first.equals(again) and not first.equals(other)
 
 
+def test_stopped_clustering_goes_on(spark, data_root, monkeypatch):
+    data = f"{data_root}/sf0.001"
+    want = points.cluster_sizes(spark, data).toPandas().sort_values("cluster", ignore_index=True)
+    flags, parts = dbscan.neighbor_flags, dbscan.connected_components
+    calls = []
+    monkeypatch.setattr(dbscan, "neighbor_flags", lambda *a, **k: calls.append("flags") or flags(*a, **k))
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(dbscan, "connected_components", stop)
+    with pytest.raises(KeyboardInterrupt):
+        points.cluster_sizes(spark, data)
+    monkeypatch.setattr(dbscan, "connected_components", parts)
+    for expected in (["flags"], ["flags", "flags"]):
+        # The first run goes on after the counts of the stopped one. The next starts anew: nothing is left to resume.
+        got = points.cluster_sizes(spark, data).toPandas().sort_values("cluster", ignore_index=True)
+        assert got.equals(want) and calls == expected
+
+
+def test_components_go_on_after_a_round(spark, scratch, monkeypatch):
+    chain = spark.range(1, 400).select((F.col("id") * 7919 % 400).alias("src"), ((F.col("id") + 1) * 7919 % 400).alias("dst"))
+    nodes = spark.range(400)
+    rounds = []
+    step = graph.small_star
+
+    def limited(edges):
+        if len(rounds) == 1:
+            raise KeyboardInterrupt
+        rounds.append(1)
+        return step(edges)
+
+    monkeypatch.setattr(graph, "small_star", limited)
+    with pytest.raises(KeyboardInterrupt):
+        graph.connected_components(nodes, chain, state=RunState.resuming(spark, scratch + "/job"), forest=False)
+    monkeypatch.setattr(graph, "small_star", step)
+    state = RunState.resuming(spark, scratch + "/job")
+    assert state.last_round("cc")[0] == 1
+    got = graph.connected_components(nodes, chain, state=state, forest=False).groupBy("component").count().collect()
+    assert [tuple(r) for r in got] == [(0, 400)]
+    state.finish()
+    assert RunState.resuming(spark, scratch + "/job").last_round("cc") is None
+
+
 @pytest.mark.parametrize("most", [40, 1000])
 def test_sampled_silhouette(spark, most):
     rnd = random.Random(3)
