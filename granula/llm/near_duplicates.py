@@ -31,6 +31,7 @@ from granula.llm.portions import portions
 from granula.llm.shingles import WordHashes, joined, scramble, shingle_set
 from granula.operators.graph import connected_components
 from granula.operators.state import materialize
+from granula.operators.tables import look_up
 
 #: Counters of repeated tokens and frequent words, one byte each, sent to every worker. More
 #: tokens than counters make the order less sharp, never the result less exact.
@@ -217,9 +218,9 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     # Equal sets are one vertex, named after the row with the smallest id.
     ranked = F.struct(F.col("doc_id").isNull().alias("x"), F.col("doc_id").alias("i"), F.col("row").alias("r"))
-    classes = materialize(signed.where("n > 0").groupBy("digest").agg(F.min(ranked).alias("first"))
+    classes = materialize(signed.where("n > 0").groupBy("digest").agg(F.min(ranked).alias("first"), F.count("row").alias("times"))
                           .select(F.col("digest").alias("set"), F.col("first.r").alias("vertex"),
-                                  F.col("first.i").alias("id")), "near-classes")
+                                  F.col("first.i").alias("id"), "times"), "near-classes")
 
     postings = (signed.join(_sized(classes.select("vertex")), F.col("row") == F.col("vertex"), "left_semi")
                 .select("row", "n", F.posexplode("prefix").alias("at", "token")))
@@ -276,14 +277,17 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     linked = materialize(links.unionByName(similar_pairs(rest, "near-rest")), "near-links")
     parts = components(linked).select("vertex", F.col("component").alias("joined"))
 
-    joined = classes.join(parts, "vertex", "left").select("set", F.coalesce("joined", "vertex").alias("part"))
-    rows = signed.join(joined, F.col("digest") == F.col("set"), "left").select(
-        "row", "doc_id", "n", F.when(F.col("n") > 0, F.col("part")).otherwise(-1 - F.col("row")).alias("part"))
-    rows = materialize(rows, "near-rows")
-    first = rows.groupBy(F.col("part").alias("group")).agg(F.min(ranked).alias("first"))
-    return rows.join(first, F.col("part") == F.col("group")).select(
-        "doc_id", F.col("n").alias("n_shingles"), F.col("first.i").alias("component_id"),
-        (F.col("row") == F.col("first.r")).alias("representative"))
+    # A text or component may hold a large share of all rows: both lookups leave such rows where they are.
+    joined = materialize(classes.join(parts, "vertex", "left").select(
+        F.col("set").alias("digest"), "vertex", "id", "times", F.coalesce("joined", "vertex").alias("part")), "near-joined")
+    first = F.min(F.struct(F.col("id").isNull().alias("x"), F.col("id").alias("i"), F.col("vertex").alias("r")))
+    heads = materialize(joined.groupBy("part").agg(first.alias("first"), F.count("vertex").alias("members")), "near-heads")
+    named = materialize(look_up(joined, heads, ["part"], "members").select("digest", "times", "first"), "near-named")
+    rows = signed.select("row", "doc_id", F.col("n").alias("n_shingles"), "digest")
+    placed = look_up(rows.where("n_shingles > 0"), named, ["digest"], "times").select(
+        "doc_id", "n_shingles", F.col("first.i").alias("component_id"), (F.col("row") == F.col("first.r")).alias("representative"))
+    return placed.unionByName(rows.where("n_shingles = 0").select(
+        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("representative")))
 
 
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
