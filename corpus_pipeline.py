@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that its predecessor kept, and the folder of
 the tables. ``run`` writes each stage's result under the session's checkpoint folder and hands on what it reads back.
+All stages read whole texts, however long, accept an empty table and leave other columns as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -22,31 +23,40 @@ MAIN_LANGUAGE = 0.5
 GOOD_ENOUGH = 0.5
 
 
+def _with_whole_row(docs: DataFrame) -> DataFrame:
+    """``text`` and, safe from columns that a stage adds, the whole row as ``row``."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a main language."""
-    judged = identify_languages(docs, train_language_model(docs))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MAIN_LANGUAGE)).select(docs.columns)
+    """Drop documents without a main language, those without a letter (null, empty) included. Repeated rows stay or go together."""
+    judged = identify_languages(_with_whole_row(docs), train_language_model(docs))
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MAIN_LANGUAGE)).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that look like those labelled as bad."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality").dropDuplicates(["doc_id"])
+    """Drop documents that look like those labelled as bad.
+
+    A document with several labels counts as bad if one of them says so. A null text is judged as an empty one.
+    Repeated rows stay or go together.
+    """
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     model = train_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_quality(docs, model, out="_good").where(F.col("_good") >= GOOD_ENOUGH).select(docs.columns)
+    return score_quality(_with_whole_row(docs), model, out="good").where(F.col("good") >= GOOD_ENOUGH).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text; null and empty texts are copies of each other."""
     return drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles; texts without words all stay."""
     return drop_near_duplicates(docs, width=5, similar=Similarity(80, 100))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
+    """Pack the documents' tokens into training sequences; a null text has only its end token."""
     return pack_documents(docs)
 
 

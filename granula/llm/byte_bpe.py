@@ -79,11 +79,16 @@ class ByteCodec:
 def _with_column(docs: DataFrame, out: str, kind: T.DataType, make: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
     """``docs`` with the column that ``make`` gives for each portion of rows, in place of one of that name."""
     kept = docs.drop(out)
+    names = kept.columns
+    # Numbered columns on the way: Spark would take a dot in a name for a field of a struct.
+    numbered = [f"c{i}" for i in range(len(names) + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            yield batch.append_column(out, make(batch))
-    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(out, kind)]))
+            made = make(batch.rename_columns(names))
+            yield pa.RecordBatch.from_arrays([*batch.columns, made], names=numbered)
+    fields = [T.StructField(n, t) for n, t in zip(numbered, [*(f.dataType for f in kept.schema), kind], strict=True)]
+    return kept.toDF(*numbered[:-1]).mapInArrow(run, T.StructType(fields)).toDF(*names, out)
 
 
 def encode_texts(docs: DataFrame, *, ranks: str | None = None, pattern: str = SPLIT_PATTERN,
