@@ -25,6 +25,7 @@ from granula.operators.neighbors import (
     grid_plan,
 )
 from granula.operators.pivots import kth_distances
+from granula.operators.tables import look_up
 from granula.session import output_dir, progress_dir
 
 TABLE = "feature_points"
@@ -213,11 +214,9 @@ def labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_point_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the core points: component (smallest member) and its size."""
     res = _cluster(spark, data_dir)
-    from pyspark.sql.window import Window
-
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return res.components.select(F.col("id").alias(ID), "component",
-                                 size.cast("long").alias("component_size"))
+    size = F.count("id")
+    sizes = materialize(res.components.groupBy("component").agg(size.alias("component_size"), size.alias("times")), "component_sizes")
+    return look_up(res.components, sizes, ["component"], "times").select(F.col("id").alias(ID), "component", "component_size")
 
 
 def _both_modes(spark: SparkSession, data_dir: str, pts: DataFrame) -> dict[str, db.DbscanResult]:

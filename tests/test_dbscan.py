@@ -176,6 +176,20 @@ def test_roles_and_sizes(spark):
     assert res.labels.where(F.col("cluster").isNull()).count() == 0
 
 
+def test_component_sizes_match_brute_force(spark, odd):
+    from collections import Counter
+
+    from granula.plans import points as plans
+
+    pdf = plans.clean_points(spark, odd, keep=()).toPandas()
+    ref = brute.dbscan(pdf["point_id"].to_numpy(), np.stack(pdf["value"].to_numpy()), plans.EPS, plans.MIN_PTS)
+    cores = {i: v[0] for i, v in ref.items() if v[2] == "core"}
+    sizes = Counter(cores.values())
+    got = plans.core_point_components(spark, odd)
+    assert got.columns == ["point_id", "component", "component_size"]
+    assert sorted(map(tuple, got.collect())) == sorted((i, c, sizes[c]) for i, c in cores.items())
+
+
 def test_parameter_sweep_matches_brute_force(spark, sf001):
     from collections import Counter
 
