@@ -12,7 +12,6 @@ a position has at most one lag for each, so the work grows with n log n even for
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
