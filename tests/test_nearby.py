@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from granula.operators.graph import forest_of
-from granula.operators.nearby import count_neighbors, link_neighbors
+from granula.operators.nearby import Blocks, count_neighbors, link_neighbors
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +68,12 @@ def test_links_equal_all_pairs(spark, crowd, forward):
 def test_no_points(spark):
     none = spark.createDataFrame([], "id long, features array<double>, cores long")
     assert count_neighbors(none, [1.0], dim=2).count() == 0 and link_neighbors(none, [1.0], dim=2).count() == 0
+
+
+def test_few_pairs_of_scattered_points_are_measured():
+    rnd = np.random.default_rng(2)
+    x, ids = rnd.uniform(-8, 8, (8_000, 14)), np.arange(8_000)
+    blocks = Blocks(ids, x, 2.0)
+    met = [(near.size, np.count_nonzero(near)) for _, _, near in blocks.meet(blocks, 2.0)]
+    assert sum(size for size, _ in met) < 0.5 * len(x) ** 2
+    assert sum(found for _, found in met) == np.count_nonzero(all_gaps(x[:, :]) < 2.0)
