@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +20,7 @@ from granula.operators import scaling as sc
 from granula.operators.evaluate import keyed_sample
 from granula.operators.neighbors import JOIN_PARTITIONS_CONF
 from granula.operators.state import materialize
+from granula.session import settings
 from granula.sources.csv import csv_scan_schema
 from granula.sources.runlog import RunLog
 
@@ -108,22 +107,6 @@ def new_run_id() -> int:
     return uuid.uuid4().int >> 65
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Session settings for the time of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def timing_run(spark: SparkSession, points: DataFrame, *, cores: int, fraction: float, log: RunLog,
                job: str, series: str, eps: float = 2.0, min_pts: int = 20, seed: int = 123456,
                dim: int = 14, id_col: str = "point_id", vec_col: str = "value") -> DataFrame:
@@ -139,7 +122,7 @@ def timing_run(spark: SparkSession, points: DataFrame, *, cores: int, fraction:
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
     points = materialize(points, "timed_points")
-    with _settings(spark, {JOIN_PARTITIONS_CONF: cores, "spark.sql.shuffle.partitions": cores}):
+    with settings(spark, {JOIN_PARTITIONS_CONF: cores, "spark.sql.shuffle.partitions": cores}):
         start = time.perf_counter()
         sample = keyed_sample(points, id_col, fraction, seed).repartition(cores)
         res = db.dbscan(sample, eps, min_pts, dim=dim, id_col=id_col, vec_col=vec_col)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from granula.operators import scaling as sc
 from granula.plans.runs import RUN_SCHEMA
+from granula.streaming.start import start_stream
 
 
 def read_run_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,10 +40,7 @@ def start_mean_runtime(spark: SparkSession, source_dir: str, result_dir: str, ch
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_dir)
 
-    writer = means.writeStream.outputMode("complete").foreachBatch(write).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_stream(spark, means.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
 
 def start_speed_up(spark: SparkSession, source_dir: str, result_dir: str, checkpoint: str,
@@ -56,14 +54,14 @@ def start_speed_up(spark: SparkSession, source_dir: str, result_dir: str, checkp
     means = running_means(read_run_stream(spark, source_dir, files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # The table reads the means twice; kept, they are taken from the state once.
+        batch.persist()
         speed = sc.speed_up(batch.where(F.col("series") == "speedup").select(
             "job", "cores", "percentage", "mean_runtime"))
         speed.write.mode("overwrite").parquet(result_dir)
+        batch.unpersist()
 
-    writer = means.writeStream.outputMode("complete").foreachBatch(write).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_stream(spark, means.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
 
 def growth_tables(means: DataFrame) -> DataFrame:
@@ -90,7 +88,4 @@ def start_scale_up(spark: SparkSession, source_dir: str, result_dir: str, checkp
         growth_tables(batch).write.mode("overwrite").parquet(result_dir)
         batch.unpersist()
 
-    writer = means.writeStream.outputMode("complete").foreachBatch(write).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_stream(spark, means.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from granula.plans.songs import CLEAN_COLUMNS, GENRES, MEASURES, SONG_SCHEMA, _catalog_counts
 from granula.functions.text import parse_double
+from granula.streaming.start import start_stream
 
 
 def read_song_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -65,9 +66,7 @@ def start_song_ingest(spark: SparkSession, source_dir: str, table_dir: str, chec
         batch.unpersist()
 
     stream = read_song_stream(spark, source_dir, files_per_batch)
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_stream(spark, stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -91,7 +90,4 @@ def start_genre_counts(spark: SparkSession, source_dir: str, catalog: DataFrame,
     def write(batch: DataFrame, batch_id: int) -> None:
         _catalog_counts(batch, catalog).write.mode("overwrite").parquet(result_dir)
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_stream(spark, counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)

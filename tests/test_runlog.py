@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
 from granula.operators import scaling as sc
 from granula.plans.runs import RUN_SCHEMA, append_batches
+from granula.session import settings
 from granula.sources.runlog import RunLog
+from granula.streaming.runlog import start_speed_up
 
 T0 = dt.datetime(2024, 3, 1)
 
@@ -65,3 +68,13 @@ def test_append_only_log_resumes(spark, scratch):
     assert log.read().count() == 2
     assert append_batches(log, batches) == 2
     assert sorted(r["runtime"] for r in log.read().collect()) == [0.0, 1.0, 2.0, 3.0]
+
+
+def test_stream_state_has_no_more_parts_than_cores(spark, scratch):
+    log_rows(spark, [("j", "speedup", c, 1.0, 8.0 / c) for c in (1, 2, 1)]).write.parquet(scratch + "/in")
+    with settings(spark, {"spark.sql.shuffle.partitions": 50}):
+        start_speed_up(spark, scratch + "/in", scratch + "/out", scratch + "/ck").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    assert {r["cores"]: r["speed_up"] for r in spark.read.parquet(scratch + "/out").collect()} == {1: 1.0, 2: 2.0}
+    parts = [name for name in os.listdir(scratch + "/ck/state/0") if name.isdigit()]
+    assert 0 < len(parts) <= spark.sparkContext.defaultParallelism
