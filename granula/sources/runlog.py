@@ -46,6 +46,22 @@ class RunLog:
             "append").parquet(f"{self.path}/_commits")
         return True
 
+    def append_numbered(self, rows: DataFrame, batch_col: str = "batch") -> None:
+        """Append many batches at once: each row to the one that ``batch_col`` numbers.
+
+        Batches already committed are skipped; the others are committed together after all of their rows are written. The time
+        hardly depends on the number of batches. Rows of a batch should lie together, as each partition writes a file for every batch it holds.
+        """
+        done = self.spark.createDataFrame([(b,) for b in sorted(self.committed())], "_done long")
+        number = F.col(batch_col).cast("long")
+        new = rows.join(F.broadcast(done), number == F.col("_done"), "left_anti")
+        new.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], number.alias("batch")).write.mode(
+            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{self.path}/data")
+        numbers = new.select(number.alias("batch")).distinct()
+        written = self.spark.read.schema(f"{self.schema.fields[0].name} {self.schema.fields[0].dataType.simpleString()}, batch long").parquet(
+            f"{self.path}/data").groupBy("batch").agg(F.count(F.lit(1)).alias("n_rows"))
+        written.join(numbers, "batch", "left_semi").repartition(1).write.mode("append").parquet(f"{self.path}/_commits")
+
     def read(self) -> DataFrame:
         """The committed lines with the ``batch`` number they arrived in."""
         done = sorted(self.committed())

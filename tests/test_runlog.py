@@ -70,6 +70,21 @@ def test_append_only_log_resumes(spark, scratch):
     assert sorted(r["runtime"] for r in log.read().collect()) == [0.0, 1.0, 2.0, 3.0]
 
 
+def test_many_batches_are_appended_at_once(spark, scratch):
+    log = RunLog(spark, scratch + "/log", RUN_SCHEMA)
+    rows = log_rows(spark, [("j", "speedup", 1, 1.0, float(i)) for i in range(90)]).selectExpr("*", "int(runtime / 3) AS batch")
+    log.append_numbered(rows.where("batch < 10"))
+    first = log.read().inputFiles()
+    # An interrupted batch: some rows written, not committed.
+    rows.where("batch = 10").drop("batch").limit(1).write.parquet(f"{log.path}/data/batch=10")
+    assert log.read().count() == 30
+    log.append_numbered(rows)
+    log.append_numbered(rows)
+    assert log.committed() == set(range(30)) and set(first) <= set(log.read().inputFiles())
+    assert sorted((r["runtime"], r["batch"]) for r in log.read().collect()) == [(float(i), i // 3) for i in range(90)]
+    assert len(spark.read.parquet(f"{log.path}/_commits").inputFiles()) <= 3
+
+
 def test_stream_state_has_no_more_parts_than_cores(spark, scratch):
     log_rows(spark, [("j", "speedup", c, 1.0, 8.0 / c) for c in (1, 2, 1)]).write.parquet(scratch + "/in")
     with settings(spark, {"spark.sql.shuffle.partitions": 50}):
