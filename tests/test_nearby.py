@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from granula.operators.graph import forest_of
-from granula.operators.nearby import Blocks, count_neighbors, link_neighbors
+from granula.operators.nearby import HOME, Blocks, _cells, count_neighbors, link_neighbors
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +78,12 @@ def test_few_pairs_of_scattered_points_are_measured():
     met = [(near.size, np.count_nonzero(near)) for _, _, near in blocks.meet(blocks, 2.0)]
     assert sum(size for size, _ in met) < 0.5 * len(x) ** 2
     assert sum(found for _, found in met) == np.count_nonzero(all_gaps(x[:, :]) < 2.0)
+
+
+def test_groups_in_many_coordinates_meet_few_others(spark):
+    """Groups that no three coordinates tell apart are still kept apart."""
+    rnd = np.random.default_rng(3)
+    x = np.repeat(rnd.choice([-4.0, 4.0], (80, 14)), 500, axis=0) + rnd.normal(0, 0.2, (40_000, 14))
+    cells, keys = _cells(frame(spark, np.arange(len(x)), x).withColumnRenamed("features", "v"), 2.0, 14, 20_000)
+    rows = cells.groupBy(*keys).agg(F.count_if(F.col("_part") == HOME).alias("homes"), F.count_if(F.col("_part") != HOME).alias("others"))
+    assert rows.selectExpr("sum(homes * others)").first()[0] < 0.1 * len(x) ** 2
