@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from granula.operators.graph import forest_of
-from granula.operators.nearby import HOME, Blocks, _cells, count_neighbors, link_neighbors
+from granula.operators.nearby import HOME, Blocks, _cells, count_neighbors, count_until, link_neighbors
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,20 @@ def test_counts_equal_all_pairs(spark, crowd, home_rows):
         assert got[f"f_{i}"].tolist() == (near & (ids[:, None] < ids)).sum(1).tolist()
 
 
+@pytest.mark.parametrize("forward", [False, True])
+def test_counts_may_end_when_there_are_enough(spark, crowd, forward):
+    ids, x = crowd
+    near = all_gaps(x) < 0.5
+    np.fill_diagonal(near, False)
+    want = (near & (ids[:, None] < ids) if forward else near).sum(1)
+    for home_rows in (300, None):
+        got = count_until(frame(spark, ids, x), 0.5, 9, dim=4, forward=forward, home_rows=home_rows).toPandas().set_index("id").loc[ids]
+        found = got["f_0" if forward else "n_0"].to_numpy()
+        assert (np.minimum(found, 9) == np.minimum(want, 9)).all()
+    # The crowd isn't counted to the end.
+    assert found.sum() < want.sum() / 2
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_links_equal_all_pairs(spark, crowd, forward):
     ids, x = crowd
