@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from granula.operators import dbscan, graph
+from granula.operators import dbscan, evaluate, graph
 from granula.operators.evaluate import silhouette, silhouette_sampled
 from granula.operators.state import RunState
 from granula.operators.tables import running_before
@@ -90,6 +91,18 @@ def test_sampled_silhouette(spark, most):
         assert got["score"] == pytest.approx(exact["score"], abs=1e-12)
 
 
+def test_sampled_silhouette_holds_few_distances(monkeypatch):
+    sizes, measure = [], evaluate._pair_distances
+    monkeypatch.setattr(evaluate, "_pair_distances", lambda x, y: sizes.append(len(x) * len(y)) or measure(x, y))
+    x = np.random.default_rng(4).normal(size=(5000, 2))
+    points = pd.DataFrame({"id": range(5000), "lab": np.arange(5000) % 3, "v": list(x)})
+    got = pd.concat(evaluate._past_sample(points[:4000])(iter([points])))
+    assert max(sizes) <= 256 * 2048
+    first = got[got["id"] == 0].set_index("other")
+    assert first["cnt"].to_dict() == {0: 1666, 1: 1667, 2: 1666}
+    assert first["sum_d"][1] == pytest.approx(np.sqrt(((x[1::3] - x[0]) ** 2).sum(1)).sum())
+
+
 def test_timing_run_restores_settings(spark, data_root, scratch):
     log = RunLog(spark, scratch + "/log", runs.RUN_SCHEMA)
     before = spark.conf.get("spark.sql.shuffle.partitions")
