@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from granula.functions.text import extract_year, parse_double
+from granula.functions.text import NUMBER_PATTERN, extract_year, parse_double
 from granula.operators import features as fe
 from granula.operators import profile as pr
 from granula.operators.tables import look_up
+from granula.plans import songs
 from granula.sources.csv import csv_scan
 
 
@@ -155,3 +156,11 @@ def test_top_k_ties_by_key(spark):
     got = [(r["rank"], r["k"]) for r in pr.top_k_groups(df, "k", "v", 2).collect()]
     assert got == [(1, "a"), (2, "b")]
     assert F is not None
+
+
+def test_measures_are_parsed_once(spark, scratch):
+    row = {c: "1" for c in songs.SONG_COLUMNS} | {"playlist_genre": "pop", "track_album_release_date": "2001-01-01", "tempo": " 7.5\n"}
+    spark.createDataFrame([tuple(row.values())], songs.SONG_SCHEMA).write.parquet(f"{scratch}/data/songs.parquet")
+    usable = songs.usable_rows(songs._clean(spark, f"{scratch}/data")).drop("release_year")
+    assert usable.first()["tempo"] == 7.5
+    assert NUMBER_PATTERN not in usable._jdf.queryExecution().toString()
