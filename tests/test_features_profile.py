@@ -96,6 +96,18 @@ def test_spearman_with_gaps_and_ties(spark):
     assert [(r["n_pairs"], r["corr"]) for r in empty] == [(0, None)] * 4
 
 
+def test_spearman_with_few_shared_ranks(spark):
+    rnd = np.random.default_rng(9)
+    x = np.column_stack([rnd.integers(0, 5, 2000), rnd.normal(size=2000), rnd.integers(0, 300, 2000)]).astype(float)
+    x[:, 2] += x[:, 0]
+    x[rnd.random(x.shape) < 0.1] = np.nan
+    df = spark.createDataFrame(x.tolist(), ["a", "b", "c"]).repartition(5)
+    want = pd.DataFrame(x, columns=["a", "b", "c"]).corr("spearman")
+    for most in (0, 40):
+        for r in pr.spearman_matrix(df, ["a", "b", "c"], shared_values=most).collect():
+            assert r["corr"] == pytest.approx(want.loc[r["col_a"], r["col_b"]], abs=1e-12)
+
+
 def test_look_up_of_frequent_and_rare_keys(spark):
     rows = spark.createDataFrame([(k, i) for k in range(3000) for i in range(5000 if k == 3 else 1)], "k int, i int")
     table = rows.groupBy("k").agg(F.count("i").alias("times")).withColumn("name", F.concat(F.lit("n"), "k"))
